@@ -9,10 +9,18 @@ from pyspark.sql import functions as F
 
 
 def once_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key. The fact tables promise that rows sharing a key are copies,
-    so any survivor is right. Filters and derived columns computed before this call
-    stay correct, and narrowing the columns first keeps the shuffle small."""
-    return df.dropDuplicates(list(keys))
+    """Keep one row per key.
+
+    The fact tables promise that rows sharing a key are copies, so de-duplicating
+    whole rows is exact; it is also a hash aggregate with map-side combining, where
+    keeping the first row per key would fall back to a sort-based aggregate for text
+    columns. Filters and derived columns computed before this call stay correct, and
+    narrowing the columns first keeps the shuffle small. The key must be among the
+    columns."""
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not in the frame")
+    return df.distinct()
 
 
 def pick_commonest(counts: DataFrame, group_cols: Sequence[str], value_col: str,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinara.functions import exact_mean
-from opinara.operators.relational import once_per_key, pick_commonest
+from opinara.operators.relational import once_per_key
 from opinara.schemas import OPEN_TYPE
 from opinara.sources.tables import Tables, load_tables
 
@@ -69,28 +69,40 @@ def survey_summary_base(t: Tables) -> DataFrame:
 def summarize_base(base: DataFrame) -> DataFrame:
     """Per survey: rounded mean score, distinct answers, commonest label and model.
 
-    One aggregate per (survey, label, model) feeds the mean and both winners, so the
-    base is grouped twice (that and the distinct answer count), not four times.
+    The base is aggregated once per (survey, answer, label, model); the distinct answer
+    count and the per-(survey, label, model) cells both read that one shuffle.
     """
-    cells = (base.groupBy("id_avaliacao", "sentimento_classificado", "modelo_utilizado")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("s"), F.count("score").alias("c")))
-    return summarize_cells(cells, base.groupBy("id_avaliacao")
-                           .agg(F.count_distinct("id_resposta").alias("qtd_respostas")))
+    per_answer = (base.groupBy("id_avaliacao", "id_resposta", "sentimento_classificado", "modelo_utilizado")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("s"), F.count("score").alias("c")))
+    cells = (per_answer.groupBy("id_avaliacao", "sentimento_classificado", "modelo_utilizado")
+             .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("c").alias("c")))
+    answers = per_answer.groupBy("id_avaliacao").agg(F.count_distinct("id_resposta").alias("qtd_respostas"))
+    return summarize_cells(cells, answers)
 
 
 def summarize_cells(cells: DataFrame, answers: DataFrame) -> DataFrame:
     """Assemble the summary from per-(survey, label, model) counts and sums and the
-    per-survey distinct answer count."""
+    per-survey distinct answer count.
+
+    A survey holds at most (labels x models) cells, so the cells are gathered per
+    survey once; label and model totals are windows over those few rows, and one
+    aggregate picks both winners and sums the scores.
+    """
+    from pyspark.sql import Window
+
     from opinara.functions import mean_from_parts
 
-    totals = cells.groupBy("id_avaliacao").agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
-    labels = pick_commonest(cells.groupBy("id_avaliacao", "sentimento_classificado").agg(F.sum("n").alias("n")),
-                            ["id_avaliacao"], "sentimento_classificado", alias="sentimento_mais_previsto")
-    models = pick_commonest(cells.groupBy("id_avaliacao", "modelo_utilizado").agg(F.sum("n").alias("n")),
-                            ["id_avaliacao"], "modelo_utilizado", alias="modelo_mais_utilizado")
-    return (totals.join(answers, "id_avaliacao")
-            .join(labels, "id_avaliacao", "left")
-            .join(models, "id_avaliacao", "left")
+    label, model = F.col("sentimento_classificado"), F.col("modelo_utilizado")
+    per_survey = cells.repartition("id_avaliacao")
+    label_n = F.sum("n").over(Window.partitionBy("id_avaliacao", "sentimento_classificado"))
+    model_n = F.sum("n").over(Window.partitionBy("id_avaliacao", "modelo_utilizado"))
+    ranked = per_survey.select("id_avaliacao", label, model, "s", "c",
+                               label_n.alias("label_n"), model_n.alias("model_n"))
+    winners = ranked.groupBy("id_avaliacao").agg(
+        F.sum("s").alias("s"), F.sum("c").alias("c"),
+        F.min_by(label, F.struct(-F.col("label_n"), label.isNull(), label)).alias("sentimento_mais_previsto"),
+        F.min_by(model, F.struct(-F.col("model_n"), model.isNull(), model)).alias("modelo_mais_utilizado"))
+    return (winners.join(answers, "id_avaliacao")
             .select("id_avaliacao",
                     mean_from_parts("s", "c", 2).alias("media_score"),
                     F.col("qtd_respostas").cast("bigint").alias("qtd_respostas"),

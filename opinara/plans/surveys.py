@@ -190,7 +190,7 @@ def survey_summary_incremental_job(spark: SparkSession, tables_dir: str) -> Data
     t = load_tables(spark, tables_dir)
     store = open_store(spark, scratch_path(spark, "summary"))
     fa = t.frases_analisadas
-    month = F.date_trunc("month", F.col("data_analise"))
+    month = F.year("data_analise") * 100 + F.month("data_analise")
     months = sorted(r[0] for r in fa.where(F.col("data_analise").isNotNull()).select(month).distinct().collect())
     for m in months:
         merge_summary_batch(store, t, fa.where(month == F.lit(m)))

@@ -139,7 +139,7 @@ def hourly_label_counts_stream(analyses: DataFrame, store: Store, checkpoint: st
     zone. Copies of an analysis share its time, so de-duplicating on (id, time) is
     exact and lets the watermark evict old ids from the state."""
     ts = F.col("data_analise")
-    hour = F.date_trunc("hour", ts)
+    hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
     event = F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0), F.lit("UTC"))
     counted = (analyses.where(ts.isNotNull())
                .select("id", "sentimento_classificado", hour.alias("hora"), event.alias("evento"))

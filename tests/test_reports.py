@@ -65,7 +65,7 @@ def test_publication_gates(spark):
     got = {r["id_avaliacao"]: r for r in publish.publication_check(t, requests).collect()}
     assert {k: v["verdict"] for k, v in got.items()} == {
         1: "OK", 2: "ALREADY_FINAL", 3: "LOW_SCORE", 4: "NO_ANSWERS", 5: "TOO_OFFENSIVE", 6: "LOW_SCORE",
-        7: "OK", -1: "NOT_FOUND"}
+        7: "NO_ANALYSES", -1: "NOT_FOUND"}
     assert got[1]["media_score"] == Decimal("0.77") and got[5]["perc_ofensivas"] == Decimal("40.00")
     assert got[6]["media_score"] == Decimal("0.00") and got[4]["perc_ofensivas"] is None
     strict = {r["id_avaliacao"]: r["verdict"] for r in

@@ -15,8 +15,11 @@ from opinara.streaming import analyses as streams
 
 
 def _land(df, folder, name, parts):
-    """Write ``df`` into ``folder`` as ``parts`` files named ``<name>-<k>.parquet``."""
-    staged = df.withColumn("_k", F.pmod(F.xxhash64("id"), F.lit(parts)))
+    """Write ``df`` into ``folder`` as ``parts`` files named ``<name>-<k>.parquet``,
+    consecutive slices of the stored row order (so arrival follows that order)."""
+    n = max(df.count(), 1)
+    ordered = df.coalesce(1).withColumn("_pos", F.monotonically_increasing_id())
+    staged = ordered.withColumn("_k", (F.col("_pos") * parts / n).cast("int")).drop("_pos")
     for k in range(parts):
         (staged.where(F.col("_k") == k).drop("_k").coalesce(1)
          .write.mode("overwrite").parquet(f"{folder}/_tmp{k}"))
@@ -74,6 +77,7 @@ def test_hourly_counts_include_open_windows(spark, landing, tmp_path):
     unique = fa.dropDuplicates(["id"]).where(F.col("data_analise").isNotNull())
     expected = (unique.groupBy(F.date_trunc("hour", "data_analise").alias("janela_inicio"),
                                "sentimento_classificado").count())
+    assert dict(got.dtypes)["janela_inicio"] == "timestamp_ntz"
     assert got.count() == expected.count()
     assert got.agg(F.sum("qtd")).first()[0] == unique.count()
 
