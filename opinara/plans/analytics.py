@@ -269,13 +269,24 @@ FROM m
 
 def survey_rank_in_period(t: Tables) -> DataFrame:
     """Surveys with analyses ranked within their period by mean score, ties sharing a
-    position and leaving gaps."""
+    position and leaving gaps.
+
+    A period can hold a very large number of surveys, but means are rounded to two
+    places, so a period has few distinct means. The position of a mean is 1 plus the
+    number of the period's surveys with a higher mean, computed by a window over the
+    (period, mean) histogram; the surveys themselves are never sorted in one task.
+    """
     with_analyses = (t.frases_analisadas.where(F.col("id_avaliacao").isNotNull())
                      .select("id_avaliacao").distinct())
     surveys = t.avaliacao.select("id_avaliacao", "periodo").join(with_analyses, "id_avaliacao", "left_semi")
     scored = mean_score(t, surveys.select("id_avaliacao")).join(surveys, "id_avaliacao")
-    pos = F.rank().over(Window.partitionBy("periodo").orderBy(F.desc("media_score")))
-    return scored.select("periodo", "id_avaliacao", "media_score", pos.cast("int").alias("posicao"))
+    hist = scored.groupBy("periodo", "media_score").agg(F.count(F.lit(1)).alias("_n"))
+    higher = Window.partitionBy("periodo").orderBy(F.desc("media_score")).rowsBetween(Window.unboundedPreceding, -1)
+    positions = hist.select(F.col("periodo").alias("_p"), F.col("media_score").alias("_m"),
+                            (F.lit(1) + F.coalesce(F.sum("_n").over(higher), F.lit(0))).cast("int").alias("posicao"))
+    joined = scored.join(positions, scored["periodo"].eqNullSafe(positions["_p"])
+                         & (scored["media_score"] == positions["_m"]))
+    return joined.select("periodo", "id_avaliacao", "media_score", "posicao")
 
 
 SURVEY_RANK_IN_PERIOD_SQL = f"""
@@ -606,3 +617,62 @@ approx_distinct_answer_texts_job = _job(approx_distinct_answer_texts)
 approx_score_quantiles_by_model_job = _job(approx_score_quantiles_by_model)
 analysis_latency_by_model_job = _job(analysis_latency_by_model)
 top_answer_terms_job = _job(top_answer_terms)
+
+
+FORM_DEFINITION_CHECK_SQL = """
+WITH f AS (
+  SELECT id_avaliacao,
+         CASE WHEN json_valid(modelo_avaliacao)
+              THEN TRY_CAST(json_extract(modelo_avaliacao, '$.ordem_perguntas') AS BIGINT[]) END AS listed,
+         CASE WHEN json_valid(modelo_avaliacao)
+              THEN TRY_CAST(json_extract(modelo_avaliacao, '$.qtd_perguntas_exibir') AS INTEGER) END AS qtd_exibir
+  FROM avaliacao
+),
+v AS (SELECT *, listed IS NOT NULL AND len(list_filter(listed, lambda x: x IS NULL)) = 0 AS ok FROM f),
+b AS (SELECT id_avaliacao, list(DISTINCT id_pergunta) AS bridged FROM contem GROUP BY 1),
+d AS (
+  SELECT v.id_avaliacao, v.ok, v.qtd_exibir,
+         list_sort(list_distinct(list_filter(v.listed, lambda x: NOT list_contains(coalesce(b.bridged, []), x))))
+           AS only_form,
+         list_sort(list_filter(coalesce(b.bridged, []), lambda x: NOT list_contains(v.listed, x))) AS only_bridge
+  FROM v LEFT JOIN b ON b.id_avaliacao = v.id_avaliacao
+)
+SELECT id_avaliacao,
+       CASE WHEN NOT ok THEN 'INVALID_JSON' WHEN len(only_form) = 0 AND len(only_bridge) = 0 THEN 'MATCH'
+            ELSE 'MISMATCH' END AS situacao,
+       CASE WHEN ok THEN only_form END AS so_no_formulario,
+       CASE WHEN ok THEN only_bridge END AS so_na_ponte,
+       qtd_exibir
+FROM d
+"""
+
+
+# --- model drift -----------------------------------------------------------------------
+
+def model_drift_by_month(t: Tables) -> DataFrame:
+    """Per model, calendar month of analysis time and label: analyses, their share of
+    the model's analyses that month, and their mean score (2 places), to see a model's
+    output shift over time. Analyses without a time are left out; a NULL model or
+    label is a group of its own."""
+    fa = analyses_once(t.frases_analisadas.where(F.col("data_analise").isNotNull())
+                       .select("id", "modelo_utilizado", "sentimento_classificado", "score",
+                               F.trunc(F.to_date("data_analise"), "month").alias("mes")))
+    cells = (fa.groupBy("modelo_utilizado", "mes", "sentimento_classificado")
+             .agg(F.count(F.lit(1)).alias("qtd"), exact_mean("score", 2).alias("media_score")))
+    month_total = F.sum("qtd").over(Window.partitionBy("modelo_utilizado", "mes"))
+    return cells.select("modelo_utilizado", "mes", "sentimento_classificado", "qtd",
+                        (F.col("qtd").cast("double") / month_total).alias("participacao"), "media_score")
+
+
+MODEL_DRIFT_BY_MONTH_SQL = f"""
+WITH fa AS (SELECT DISTINCT ON (id) * FROM frases_analisadas WHERE data_analise IS NOT NULL),
+c AS (SELECT modelo_utilizado, CAST(date_trunc('month', data_analise) AS DATE) AS mes, sentimento_classificado,
+             count(*) AS n, {_DUCK_SCORE_UNITS} AS s, count(score) AS k
+      FROM fa GROUP BY 1, 2, 3)
+SELECT modelo_utilizado, mes, sentimento_classificado, CAST(n AS BIGINT) AS qtd,
+       CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY modelo_utilizado, mes) AS participacao,
+       {_duck_mean('s', 'k', 2)} AS media_score
+FROM c
+"""
+
+model_drift_by_month_job = _job(model_drift_by_month)
