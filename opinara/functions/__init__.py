@@ -10,6 +10,7 @@ from opinara.functions.columns import (
     percent,
     ratio,
     strip_ws,
+    wall_clock,
 )
 
 __all__ = [
@@ -20,6 +21,7 @@ __all__ = [
     "mean_from_parts",
     "null_if_null_like",
     "percent",
+    "wall_clock",
     "ratio",
     "strip_ws",
 ]

@@ -80,3 +80,9 @@ def ratio(part: str | Column, whole: str | Column) -> Column:
     """part / whole as a double, NULL when whole is 0."""
     w = col_(whole).cast("double")
     return F.when(w > 0, col_(part).cast("double") / w)
+
+
+def wall_clock(moment) -> Column:
+    """A ``timestamp_ntz`` literal for a naive datetime, independent of the Python and
+    session time zones (the value is passed as text)."""
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

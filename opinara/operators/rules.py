@@ -18,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opinara.functions import is_blank_spaces, is_true
+from opinara.functions import is_blank_spaces, is_true, wall_clock
 from opinara.schemas import (
     ANALYSIS,
     ANALYSIS_LABELS,
@@ -105,7 +105,7 @@ def cleared_offense_reason() -> Column:
 
 
 def defaulted_analysis_time(now: dt.datetime) -> Column:
-    return F.coalesce(F.col("data_analise"), F.lit(now).cast("timestamp_ntz"))
+    return F.coalesce(F.col("data_analise"), wall_clock(now))
 
 
 def row_rules(table: str) -> list[tuple[str, Column]]:
@@ -125,7 +125,7 @@ def apply_row_fixes(df: DataFrame, table: str, now: dt.datetime) -> DataFrame:
         return (df.withColumn("motivo_ofensivo", cleared_offense_reason())
                 .withColumn("data_analise", defaulted_analysis_time(now)))
     if table == TRAINING:
-        return df.withColumn("data_classificacao", F.lit(now).cast("timestamp_ntz"))
+        return df.withColumn("data_classificacao", wall_clock(now))
     return df
 
 

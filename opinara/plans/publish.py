@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinara.functions import mean_from_parts, percent
+from opinara.functions import mean_from_parts, percent, wall_clock
 from opinara.plans.reports import _DUCK_SCORE_UNITS, _duck_mean, requested_surveys, survey_score_parts
 from opinara.schemas import FINAL_STATUSES, PUBLISHED, SURVEY
 from opinara.session import scratch_path
@@ -98,7 +98,7 @@ class PublicationRefused(RuntimeError):
 def published_surveys(surveys: DataFrame, verdicts: DataFrame, now: dt.datetime) -> DataFrame:
     """The survey table after publishing the surveys whose verdict is OK."""
     ok = verdicts.where(F.col("verdict") == "OK").select("id_avaliacao", F.lit(True).alias("_ok")).distinct()
-    now_lit = F.lit(now).cast("timestamp_ntz")
+    now_lit = wall_clock(now)
     out = surveys.join(ok, "id_avaliacao", "left")
     passed = F.col("_ok").isNotNull()
     return out.select(

@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinara.functions import strip_ws
+from opinara.functions import strip_ws, wall_clock
 from opinara.operators.ids import assign_ids
 from opinara.operators.relational import once_per_key
 from opinara.plans.writes import append_rows
@@ -88,7 +88,7 @@ def train_sentiment_model(t: Tables, model_dir: str, now: dt.datetime = TRAIN_NO
     model = sentiment_pipeline().fit(train)
     model.write().overwrite().save(f"{model_dir}/pipeline")
     (train.agg(F.count(F.lit(1)).alias("exemplos"))
-     .select(F.lit(now).cast("timestamp_ntz").alias("treinado_em"), "exemplos", F.lit(MODEL_NAME).alias("modelo"))
+     .select(wall_clock(now).alias("treinado_em"), "exemplos", F.lit(MODEL_NAME).alias("modelo"))
      .write.mode("overwrite").parquet(f"{model_dir}/metadata"))
     metrics = class_metrics(predict(model, test))
     metrics.write.mode("overwrite").parquet(f"{model_dir}/metrics")
@@ -117,7 +117,7 @@ def classify_unanalyzed_answers(store: Store, t: Tables, model: PipelineModel, n
         "id", "id_avaliacao", F.col("texto_pergunta").alias("contexto_pergunta"), "conteudo_resposta",
         F.lit(MODEL_NAME).alias("modelo_utilizado"), F.col("previsto").alias("sentimento_classificado"),
         F.lit(False).alias("ofensiva"), F.lit(None).cast("string").alias("motivo_ofensivo"),
-        F.col("confianca").alias("score"), F.lit(now).cast("timestamp_ntz").alias("data_analise"),
+        F.col("confianca").alias("score"), wall_clock(now).alias("data_analise"),
         "id_pergunta", "id_resposta")
     append_rows(store, ANALYSIS, batch, now, on_error="quarantine")
     return predicted.select("id_resposta", F.col("previsto").alias("sentimento_classificado"),

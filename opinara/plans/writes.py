@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinara.functions import strip_ws
+from opinara.functions import strip_ws, wall_clock
 from opinara.operators.ids import assign_ids
 from opinara.operators.rules import (
     bad_label,
@@ -155,7 +155,7 @@ def _fix_updated(df: DataFrame, table: str, now: dt.datetime) -> DataFrame:
         return (df.withColumn("motivo_ofensivo", cleared_offense_reason())
                 .withColumn("data_analise", defaulted_analysis_time(now)))
     if table == TRAINING:
-        return df.withColumn("data_classificacao", F.lit(now).cast("timestamp_ntz"))
+        return df.withColumn("data_classificacao", wall_clock(now))
     return df
 
 
@@ -303,7 +303,7 @@ def check_training_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stamp_training_time_job(spark: SparkSession, tables_dir: str, now: dt.datetime = WRITE_NOW) -> DataFrame:
     tr = load_tables(spark, tables_dir).treinamento_sentimento
-    return tr.select("id", F.lit(now).cast("timestamp_ntz").alias("data_classificacao"))
+    return tr.select("id", wall_clock(now).alias("data_classificacao"))
 
 
 def validate_analyses_job(spark: SparkSession, tables_dir: str, now: dt.datetime = WRITE_NOW) -> DataFrame:
