@@ -150,15 +150,18 @@ def flag_duplicate_keys(batch: DataFrame, keys: Sequence[str], stored_keys: Data
                         flag: str = "_dup") -> DataFrame:
     """Mark rows whose key occurs in more than one batch row (every copy) or among the
     stored keys. Counting is a grouped aggregate, which combines map-side, so a key
-    repeated a huge number of times is never gathered in one task."""
+    repeated a huge number of times is never gathered in one task. Stored keys are
+    first cut down to those present in the batch (a semi-join), so the work follows
+    the batch's size, not the table's."""
     keys = list(keys)
     non_null = batch
     for k in keys:
         non_null = non_null.where(F.col(k).isNotNull())
-    dups = (non_null.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > 1).select(*keys))
+    counts = non_null.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    dups = counts.where(F.col("_n") > 1).select(*keys)
     if stored_keys is not None:
-        dups = dups.unionByName(stored_keys.select(*keys)).distinct()
+        hits = stored_keys.select(*keys).join(counts.select(*keys), keys, "left_semi")
+        dups = dups.unionByName(hits).distinct()
     return batch.join(dups.withColumn(flag, F.lit(True)), keys, "left")
 
 

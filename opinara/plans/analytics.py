@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from opinara.functions import exact_mean, is_true, mean_from_parts, percent, ratio, strip_ws
+from opinara.functions import exact_mean, is_true, percent, ratio, strip_ws
 from opinara.operators.relational import once_per_key, top_k_per_group
 from opinara.plans.reports import (
     _DUCK_SCORE_UNITS,
@@ -20,7 +20,6 @@ from opinara.plans.reports import (
     analyses_once,
     answers_once,
     mean_score,
-    requested_surveys,
 )
 from opinara.schemas import AGREEMENT_LEVELS, ANALYSIS_LABELS, SENTIMENT_LABELS, TO_REVIEW
 from opinara.sources.tables import Tables, load_tables

@@ -79,3 +79,22 @@ def test_keys_repeated_across_files_reject_every_copy(spark, tmp_path):
     report = {r["caminho"]: (r["aceitas"], r["rejeitadas"]) for r in ingest.load_exports(store, exports, NOW).collect()}
     assert report == {"p/contem/1.csv": (1, 1), "p/contem/2.csv": (1, 1)}
     assert sorted(map(tuple, store.read("contem").collect())) == [(1, 1), (2, 1)]
+
+
+def test_load_dataset_from_paths(spark, tmp_path):
+    # Made-up export files for the test, written to a folder as they would arrive.
+    folder = tmp_path / "incoming"
+    folder.mkdir()
+    (folder / "avaliacao.csv").write_bytes(
+        b"id_avaliacao;periodo;data_hr_registro;idDiretor;modelo_avaliacao;status_avaliacao;data_lancamento\r\n"
+        b"10;202401;2024-01-01 10:00:00;7;\"{}\";Ativo;\r\n11;202401;;;;Ativo;\r\n")
+    (folder / "contem.csv").write_bytes(b"id_avaliacao,id_pergunta\n10,1\n12,1\n")
+    store = open_store(spark, str(tmp_path / "s"), None, [])
+    assert set(ingest.create_tables(store)) == set(STORED_TABLES)
+    store.replace("pergunta", spark.createDataFrame([(1,)], "id_pergunta bigint").selectExpr(
+        "id_pergunta", "cast(null as string) texto_pergunta", "cast(null as string) tipo_pergunta",
+        "cast(null as timestamp_ntz) data_hr_registro"))
+    report = {r["tabela"]: (r["status"], r["aceitas"], r["rejeitadas"]) for r in ingest.load_dataset(
+        store, {"avaliacao": [str(folder / "avaliacao.csv")], "contem": [str(folder / "contem.csv")]}, NOW).collect()}
+    assert report == {"avaliacao": ("LOADED", 2, 0), "contem": ("LOADED", 1, 1)}
+    assert {r[0]: r[1] for r in store.read("avaliacao").select("id_avaliacao", "id_diretor").collect()} == {10: 7, 11: None}
