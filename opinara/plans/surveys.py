@@ -150,36 +150,54 @@ def refresh_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- incremental survey summary --------------------------------------------------------
 
-CELLS = "resumo_celulas"      # per (survey, label, model): rows, score sum, score count
-ANSWERS = "resumo_respostas"  # distinct (survey, answer) pairs seen in the base
-SEEN = "resumo_ids_vistos"    # analysis ids already merged
-SUMMARY = "resumo_avaliacao"  # the published summary
+CELLS = "resumo_celulas"      # per (survey, label, model): rows, score sum, score count (replaced)
+COUNTS = "resumo_contagens"   # per survey: distinct answers in the base (replaced)
+PAIRS = "resumo_respostas"    # (survey, answer) pairs already counted (append-only)
+SEEN = "resumo_ids_vistos"    # analysis ids already merged (append-only)
+SUMMARY = "resumo_avaliacao"  # the published summary (replaced)
+
+
+def _stored(store: Store, table: str) -> DataFrame | None:
+    return store.read(table) if store.has_table(table) and store.segments(table) else None
 
 
 def merge_summary_batch(store: Store, t: Tables, batch: DataFrame) -> None:
     """Merge one batch of analyses into the stored summary state and publish the new
-    summary. Analysis ids merged before are ignored, so replaying a batch changes
-    nothing. The state holds sums and counts, never the analyses themselves."""
-    seen = store.read(SEEN) if store.has_table(SEEN) and store.segments(SEEN) else None
-    new = once_per_key(batch, ["id"])
+    summary.
+
+    Analysis ids merged before are ignored, so replaying a batch changes nothing. The
+    state holds sums and counts per (survey, label, model) and per survey, replaced
+    each batch but small; the ids and (survey, answer) pairs already counted are only
+    appended to, so a batch's cost follows the batch, not the history.
+    """
+    seen = _stored(store, SEEN)
+    new = once_per_key(batch.select("id", "id_avaliacao", "id_pergunta", "id_resposta", "score",
+                                    "sentimento_classificado", "modelo_utilizado"), ["id"])
     if seen is not None:
         new = new.join(seen, "id", "left_anti")
     new = new.checkpoint(eager=True)
     base = reports.survey_summary_base(t.replace(frases_analisadas=new))
-    cells = (base.groupBy("id_avaliacao", "sentimento_classificado", "modelo_utilizado")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("s"), F.count("score").alias("c")))
-    pairs = base.select("id_avaliacao", "id_resposta").distinct()
-    if store.has_table(CELLS) and store.segments(CELLS):
-        cells = (store.read(CELLS).unionByName(cells)
+    per_answer = (base.groupBy("id_avaliacao", "id_resposta", "sentimento_classificado", "modelo_utilizado")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("s"), F.count("score").alias("c"))
+                  .checkpoint(eager=True))
+    cells = (per_answer.groupBy("id_avaliacao", "sentimento_classificado", "modelo_utilizado")
+             .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("c").alias("c")))
+    pairs = per_answer.select("id_avaliacao", "id_resposta").distinct()
+    old_pairs, old_cells, old_counts = _stored(store, PAIRS), _stored(store, CELLS), _stored(store, COUNTS)
+    if old_pairs is not None:
+        pairs = pairs.join(old_pairs, ["id_avaliacao", "id_resposta"], "left_anti")
+    counts = pairs.groupBy("id_avaliacao").agg(F.count(F.lit(1)).alias("qtd_respostas"))
+    if old_counts is not None:
+        counts = (old_counts.unionByName(counts).groupBy("id_avaliacao")
+                  .agg(F.sum("qtd_respostas").alias("qtd_respostas")))
+    if old_cells is not None:
+        cells = (old_cells.unionByName(cells)
                  .groupBy("id_avaliacao", "sentimento_classificado", "modelo_utilizado")
-                 .agg(F.sum("n").alias("n"), F.sum("s").cast("decimal(20,4)").alias("s"), F.sum("c").alias("c")))
-        pairs = store.read(ANSWERS).unionByName(pairs).distinct()
-    cells = cells.withColumn("s", F.col("s").cast("decimal(20,4)"))
-    store.replace(CELLS, cells)
-    store.replace(ANSWERS, pairs)
+                 .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("c").alias("c")))
+    store.replace_many({CELLS: cells.withColumn("s", F.col("s").cast("decimal(20,4)")), COUNTS: counts})
+    store.append(PAIRS, pairs)
     store.append(SEEN, new.select("id"))
-    answers = store.read(ANSWERS).groupBy("id_avaliacao").agg(F.count(F.lit(1)).alias("qtd_respostas"))
-    store.replace(SUMMARY, reports.summarize_cells(store.read(CELLS), answers))
+    store.replace(SUMMARY, reports.summarize_cells(store.read(CELLS), store.read(COUNTS)))
 
 
 def survey_summary_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ resume where it left off. Aggregate reports run in complete mode and replace the
 table after every micro-batch. The hourly label counts run in append mode with a
 watermark, emitting each window once it can no longer change.
 
-Streaming de-duplication by id keeps every id seen in the state store; on a cluster,
-run these jobs with the RocksDB state store provider.
+Streaming de-duplication by id keeps every id seen in the state store, so these jobs
+should run with the RocksDB state store provider (the library's session settings
+choose it), which keeps that state on local disk instead of the executor heap.
 """
 
 from __future__ import annotations
