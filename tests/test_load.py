@@ -98,3 +98,12 @@ def test_load_dataset_from_paths(spark, tmp_path):
         store, {"avaliacao": [str(folder / "avaliacao.csv")], "contem": [str(folder / "contem.csv")]}, NOW).collect()}
     assert report == {"avaliacao": ("LOADED", 2, 0), "contem": ("LOADED", 1, 1)}
     assert {r[0]: r[1] for r in store.read("avaliacao").select("id_avaliacao", "id_diretor").collect()} == {10: 7, 11: None}
+
+
+def test_quarantine_report_matches_load_report(spark, sf_small, exports, tmp_path):
+    store = open_store(spark, str(tmp_path / "s"), sf_small, STORED_TABLES)
+    report = {r["caminho"]: r["rejeitadas"] for r in ingest.load_exports(store, exports, NOW).collect()}
+    per_file = {}
+    for r in ingest.quarantine_report(store, exports).collect():
+        per_file[r["caminho"]] = per_file.get(r["caminho"], 0) + r["registros"]
+    assert per_file == {k: v for k, v in report.items() if v}
