@@ -150,27 +150,34 @@ def refresh_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- incremental survey summary --------------------------------------------------------
 
-CELLS = "resumo_celulas"      # per (survey, label, model): rows, score sum, score count (replaced)
-COUNTS = "resumo_contagens"   # per survey: distinct answers in the base (replaced)
-PAIRS = "resumo_respostas"    # (survey, answer) pairs already counted (append-only)
-SEEN = "resumo_ids_vistos"    # analysis ids already merged (append-only)
+CELLS = "resumo_celulas"      # per batch and (survey, label, model): rows, score sum, score count
+PAIRS = "resumo_respostas"    # (survey, answer) pairs first counted in each batch
+SEEN = "resumo_ids_vistos"    # analysis ids merged by each batch
 SUMMARY = "resumo_avaliacao"  # the published summary (replaced)
 
 
-def _stored(store: Store, table: str) -> DataFrame | None:
-    return store.read(table) if store.has_table(table) and store.segments(table) else None
+def _others(store: Store, table: str, batch_key: str) -> DataFrame | None:
+    """The table without the segment a previous attempt of this batch committed."""
+    if not store.has_table(table):
+        return None
+    if not [s for s in store.segments(table) if not s.endswith(f"/seg-{batch_key}")]:
+        return None
+    return store.read(table, exclude=batch_key)
 
 
-def merge_summary_batch(store: Store, t: Tables, batch: DataFrame) -> None:
+def merge_summary_batch(store: Store, t: Tables, batch: DataFrame, batch_key: str) -> None:
     """Merge one batch of analyses into the stored summary state and publish the new
     summary.
 
-    Analysis ids merged before are ignored, so replaying a batch changes nothing. The
-    state holds sums and counts per (survey, label, model) and per survey, replaced
-    each batch but small; the ids and (survey, answer) pairs already counted are only
-    appended to, so a batch's cost follows the batch, not the history.
+    All state is append-only, one segment per batch named by ``batch_key``: the cell
+    sums and counts of the batch's new analyses, the (survey, answer) pairs it counted
+    first, and its analysis ids, written last. What the batch contributes is computed
+    against the other batches' segments only, so a replay, even of a batch that
+    stopped half way, writes exactly what a single run would; ids merged by another
+    batch are ignored. Each batch writes rows in proportion to the batch; the
+    published summary is summed from the small per-batch cells.
     """
-    seen = _stored(store, SEEN)
+    seen = _others(store, SEEN, batch_key)
     new = once_per_key(batch.select("id", "id_avaliacao", "id_pergunta", "id_resposta", "score",
                                     "sentimento_classificado", "modelo_utilizado"), ["id"])
     if seen is not None:
@@ -181,23 +188,18 @@ def merge_summary_batch(store: Store, t: Tables, batch: DataFrame) -> None:
                   .agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("s"), F.count("score").alias("c"))
                   .checkpoint(eager=True))
     cells = (per_answer.groupBy("id_avaliacao", "sentimento_classificado", "modelo_utilizado")
-             .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("c").alias("c")))
+             .agg(F.sum("n").alias("n"), F.sum("s").cast("decimal(20,4)").alias("s"), F.sum("c").alias("c")))
     pairs = per_answer.select("id_avaliacao", "id_resposta").distinct()
-    old_pairs, old_cells, old_counts = _stored(store, PAIRS), _stored(store, CELLS), _stored(store, COUNTS)
+    old_pairs = _others(store, PAIRS, batch_key)
     if old_pairs is not None:
         pairs = pairs.join(old_pairs, ["id_avaliacao", "id_resposta"], "left_anti")
-    counts = pairs.groupBy("id_avaliacao").agg(F.count(F.lit(1)).alias("qtd_respostas"))
-    if old_counts is not None:
-        counts = (old_counts.unionByName(counts).groupBy("id_avaliacao")
-                  .agg(F.sum("qtd_respostas").alias("qtd_respostas")))
-    if old_cells is not None:
-        cells = (old_cells.unionByName(cells)
-                 .groupBy("id_avaliacao", "sentimento_classificado", "modelo_utilizado")
+    store.append(CELLS, cells, segment=batch_key)
+    store.append(PAIRS, pairs, segment=batch_key)
+    store.append(SEEN, new.select("id"), segment=batch_key)
+    all_cells = (store.read(CELLS).groupBy("id_avaliacao", "sentimento_classificado", "modelo_utilizado")
                  .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("c").alias("c")))
-    store.replace_many({CELLS: cells.withColumn("s", F.col("s").cast("decimal(20,4)")), COUNTS: counts})
-    store.append(PAIRS, pairs)
-    store.append(SEEN, new.select("id"))
-    store.replace(SUMMARY, reports.summarize_cells(store.read(CELLS), store.read(COUNTS)))
+    counts = store.read(PAIRS).groupBy("id_avaliacao").agg(F.count(F.lit(1)).alias("qtd_respostas"))
+    store.replace(SUMMARY, reports.summarize_cells(all_cells, counts))
 
 
 def survey_summary_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,6 +211,6 @@ def survey_summary_incremental_job(spark: SparkSession, tables_dir: str) -> Data
     month = F.year("data_analise") * 100 + F.month("data_analise")
     months = sorted(r[0] for r in fa.where(F.col("data_analise").isNotNull()).select(month).distinct().collect())
     for m in months:
-        merge_summary_batch(store, t, fa.where(month == F.lit(m)))
-    merge_summary_batch(store, t, fa.where(F.col("data_analise").isNull()))
+        merge_summary_batch(store, t, fa.where(month == F.lit(m)), f"m{m}")
+    merge_summary_batch(store, t, fa.where(F.col("data_analise").isNull()), "sem-data")
     return store.read(SUMMARY).orderBy("id_avaliacao")

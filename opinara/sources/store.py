@@ -118,8 +118,12 @@ class Store:
 
     # -- reads -----------------------------------------------------------------------
 
-    def read(self, table: str, version: int | None = None) -> DataFrame:
+    def read(self, table: str, version: int | None = None, exclude: str | None = None) -> DataFrame:
+        """The table's rows at ``version`` (latest by default); ``exclude`` leaves out
+        the segment of that name (the rows a replayed write committed before)."""
         segs = self.segments(table, version)
+        if exclude is not None:
+            segs = [s for s in segs if not s.endswith(f"/seg-{exclude}")]
         schema = SCHEMAS.get(table)
         if not segs:
             if schema is None:

@@ -107,3 +107,40 @@ def test_quarantine_report_matches_load_report(spark, sf_small, exports, tmp_pat
     for r in ingest.quarantine_report(store, exports).collect():
         per_file[r["caminho"]] = per_file.get(r["caminho"], 0) + r["registros"]
     assert per_file == {k: v for k, v in report.items() if v}
+
+
+def test_incremental_summary_replays_and_half_merged_batches(spark, sf_small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from oracle import normalized
+    from opinara.plans import reports, surveys
+    from opinara.sources.tables import load_tables
+
+    t = load_tables(spark, sf_small)
+    fa = t.frases_analisadas
+    year = F.year("data_analise")
+    store = open_store(spark, str(tmp_path / "s"))
+    years = sorted(r[0] for r in fa.where(F.col("data_analise").isNotNull()).select(year).distinct().collect())
+    first = fa.where(year == years[0])
+    surveys.merge_summary_batch(store, t, first, "a")
+    # A stop part way through the next batch: its cells are committed, then it fails.
+    second = fa.where(year == years[1])
+    real_append = store.append
+
+    def failing_append(table, df, segment=None):
+        if table == surveys.PAIRS:
+            raise RuntimeError("stopped")
+        return real_append(table, df, segment)
+
+    store.append = failing_append
+    with pytest.raises(RuntimeError):
+        surveys.merge_summary_batch(store, t, second, "b")
+    store.append = real_append
+    assert store.segments(surveys.CELLS)[-1].endswith("seg-b")
+    surveys.merge_summary_batch(store, t, second, "b")
+    surveys.merge_summary_batch(store, t, first, "a")          # replay of a finished batch
+    for k, y in enumerate(years[2:]):
+        surveys.merge_summary_batch(store, t, fa.where(year == y), f"c{k}")
+    surveys.merge_summary_batch(store, t, fa.where(F.col("data_analise").isNull()), "null")
+    got = sorted(normalized(store.read(surveys.SUMMARY).collect()), key=repr)
+    assert got == sorted(normalized(reports.survey_summary(t).collect()), key=repr)
