@@ -80,11 +80,6 @@ class WriteResult:
     reasons: dict[str, int]
 
 
-def _reason_counts(judged: DataFrame) -> dict[str, int]:
-    rows = judged.where(F.col("motivo").isNotNull()).groupBy("motivo").count().collect()
-    return {r["motivo"]: r["count"] for r in rows}
-
-
 def stored_parents(store: Store, table: str) -> dict[str, DataFrame]:
     return {parent: store.read(parent) for parent in set(FOREIGN_KEYS.get(table, {}).values())}
 
@@ -103,7 +98,9 @@ def append_rows(store: Store, table: str, batch: DataFrame, now: dt.datetime, on
     if FOREIGN_KEYS.get(table) and parents is None:
         parents = stored_parents(store, table)
     judged = judge_batch(table, batch, now, stored_keys, parents).checkpoint(eager=True)
-    reasons = _reason_counts(judged)
+    by_reason = {r["motivo"]: r["count"] for r in judged.groupBy("motivo").count().collect()}
+    total = sum(by_reason.values())
+    reasons = {k: v for k, v in by_reason.items() if k is not None}
     rejected = sum(reasons.values())
     if rejected and on_error == "raise":
         raise WriteRejected(table, reasons)
@@ -112,7 +109,6 @@ def append_rows(store: Store, table: str, batch: DataFrame, now: dt.datetime, on
     if rejected:
         store.append(quarantine_table(table),
                      judged.where(F.col("motivo").isNotNull()).withColumn("tabela", F.lit(table)))
-    total = judged.count()
     return WriteResult(table, total - rejected, rejected, reasons)
 
 
@@ -141,11 +137,12 @@ def update_rows(store: Store, table: str, where: Column, assignments: Mapping[st
     final = fixed.select(*[F.when(passed, F.col(c)).otherwise(F.col(f"_old_{c}")).alias(c)
                            for c in current.columns])
     failures = judged.where(F.col("motivo").isNotNull()).select(*KEYS[table], "motivo")
-    reasons = _reason_counts(failures)
+    by_reason = {r["motivo"]: r["count"] for r in judged.where(F.col("_hit")).groupBy("motivo").count().collect()}
+    changed = sum(by_reason.values())
+    reasons = {k: v for k, v in by_reason.items() if k is not None}
     if reasons and on_error == "raise":
         raise WriteRejected(table, reasons)
     store.replace(table, final)
-    changed = judged.where(F.col("_hit")).count()
     rejected = sum(reasons.values())
     return failures, WriteResult(table, changed - rejected, rejected, reasons)
 
