@@ -131,3 +131,18 @@ def test_filters_reach_the_scan(spark, sf_small):
     df = reports.phrases_by_sentiment_job(spark, sf_small)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(sentimento_classificado), EqualTo(sentimento_classificado,Negativo)]" in plan
+
+
+def test_no_report_gathers_all_rows_in_one_partition(spark, sf_small):
+    """No report needs a single-partition exchange (an unpartitioned window or a
+    global aggregate over facts feeding a join)."""
+    jobs = [reports.survey_summary_job, reports.unanalyzed_questions_job, reports.mean_score_job,
+            publish.publication_check_job, analytics.survey_rank_in_period_job, analytics.answer_volume_by_day_job,
+            analytics.director_period_trend_job, analytics.sentiment_share_by_period_job,
+            analytics.offensive_reasons_top_job, analytics.top_answer_terms_job, analytics.model_drift_by_month_job,
+            analytics.duplicate_answer_texts_job, analytics.training_review_queue_job]
+    for job in jobs:
+        df = job(spark, sf_small)
+        df.write.format("noop").mode("overwrite").save()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SinglePartition" not in plan, job.__name__
