@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opinara.session import materialize
+
 
 def shared_key_components(nodes: DataFrame, memberships: DataFrame, node: str, key: str,
                           max_rounds: int = 100) -> DataFrame:
@@ -22,7 +24,7 @@ def shared_key_components(nodes: DataFrame, memberships: DataFrame, node: str, k
     """
     links = memberships.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct()
     labels = nodes.select(F.col(node).alias("n")).distinct().withColumn("l", F.col("n"))
-    labels = labels.checkpoint(eager=True)
+    labels = materialize(labels)
     for _ in range(max_rounds):
         per_key = links.join(labels, "n").groupBy("k").agg(F.min("l").alias("kl"))
         via_keys = links.join(per_key, "k").groupBy("n").agg(F.min("kl").alias("c"))
@@ -31,7 +33,7 @@ def shared_key_components(nodes: DataFrame, memberships: DataFrame, node: str, k
         target = step.select(F.col("n").alias("t"), F.col("l").alias("tl"))
         jumped = (step.join(target, step["l"] == target["t"], "left")
                   .select("n", F.least("l", F.coalesce("tl", "l")).alias("l")))
-        jumped = jumped.checkpoint(eager=True)
+        jumped = materialize(jumped)
         changed = (jumped.join(labels.withColumnRenamed("l", "old"), "n")
                    .where(F.col("l") != F.col("old")).limit(1).count())
         labels = jumped

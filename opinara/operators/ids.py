@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opinara.session import materialize
+
 
 def assign_ids(df: DataFrame, id_col: str, start: int, order_by: Sequence[Column]) -> DataFrame:
     """Number rows start+1 .. start+n in the given order, with no gaps or repeats.
@@ -17,7 +19,7 @@ def assign_ids(df: DataFrame, id_col: str, start: int, order_by: Sequence[Column
     only one count per partition reaches the offsets step, whose size is bounded by
     the number of partitions, never by the data. No window runs over all rows.
     """
-    ordered = df.orderBy(*order_by).checkpoint(eager=True)
+    ordered = materialize(df.orderBy(*order_by))
     positioned = ordered.select(
         "*",
         F.spark_partition_id().alias("_part"),

@@ -22,7 +22,7 @@ from opinara.operators.ids import assign_ids
 from opinara.operators.relational import once_per_key
 from opinara.plans.writes import append_rows
 from opinara.schemas import ANALYSIS, SENTIMENT_LABELS
-from opinara.session import scratch_path
+from opinara.session import materialize, scratch_path
 from opinara.sources.store import Store, open_store
 from opinara.sources.tables import Tables, load_tables
 
@@ -84,7 +84,7 @@ def train_sentiment_model(t: Tables, model_dir: str, now: dt.datetime = TRAIN_NO
     date and example count, and return the held-out metrics (also saved)."""
     spark = t.spark
     train, test = held_out(training_examples(t))
-    train = train.checkpoint(eager=True)
+    train = materialize(train)
     model = sentiment_pipeline().fit(train)
     model.write().overwrite().save(f"{model_dir}/pipeline")
     (train.agg(F.count(F.lit(1)).alias("exemplos"))
@@ -110,7 +110,7 @@ def classify_unanalyzed_answers(store: Store, t: Tables, model: PipelineModel, n
     copied in). New analysis ids follow the stored maximum in answer id order.
     Returns id_resposta, sentimento_classificado, score for every target."""
     targets = backlog_targets(t).withColumn("texto", F.col("conteudo_resposta"))
-    predicted = predict(model, targets).checkpoint(eager=True)
+    predicted = materialize(predict(model, targets))
     start = store.read(ANALYSIS).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     ranked = assign_ids(predicted, "id", start, [F.asc("id_resposta")])
     batch = ranked.select(

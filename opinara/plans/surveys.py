@@ -9,7 +9,7 @@ from opinara.operators.components import shared_key_components
 from opinara.operators.relational import once_per_key
 from opinara.plans import reports
 from opinara.schemas import ANALYSIS, BRIDGE, QUESTION, SURVEY
-from opinara.session import scratch_path
+from opinara.session import materialize, scratch_path
 from opinara.sources.store import Store, open_store
 from opinara.sources.tables import Tables, load_tables
 
@@ -182,11 +182,11 @@ def merge_summary_batch(store: Store, t: Tables, batch: DataFrame, batch_key: st
                                     "sentimento_classificado", "modelo_utilizado"), ["id"])
     if seen is not None:
         new = new.join(seen, "id", "left_anti")
-    new = new.checkpoint(eager=True)
+    new = materialize(new)
     base = reports.survey_summary_base(t.replace(frases_analisadas=new))
     per_answer = (base.groupBy("id_avaliacao", "id_resposta", "sentimento_classificado", "modelo_utilizado")
-                  .agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("s"), F.count("score").alias("c"))
-                  .checkpoint(eager=True))
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("s"), F.count("score").alias("c")))
+    per_answer = materialize(per_answer)
     cells = (per_answer.groupBy("id_avaliacao", "sentimento_classificado", "modelo_utilizado")
              .agg(F.sum("n").alias("n"), F.sum("s").cast("decimal(20,4)").alias("s"), F.sum("c").alias("c")))
     pairs = per_answer.select("id_avaliacao", "id_resposta").distinct()

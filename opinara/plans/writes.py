@@ -52,7 +52,7 @@ from opinara.schemas import (
     TRAINING,
     TRAINING_LABELS,
 )
-from opinara.session import scratch_path
+from opinara.session import materialize, scratch_path
 from opinara.sources.store import Store, open_store
 from opinara.sources.tables import Tables, conform, load_tables
 
@@ -97,7 +97,7 @@ def append_rows(store: Store, table: str, batch: DataFrame, now: dt.datetime, on
     stored_keys = store.read(table).select(*KEYS[table]) if store.has_table(table) else None
     if FOREIGN_KEYS.get(table) and parents is None:
         parents = stored_parents(store, table)
-    judged = judge_batch(table, batch, now, stored_keys, parents).checkpoint(eager=True)
+    judged = materialize(judge_batch(table, batch, now, stored_keys, parents))
     by_reason = {r["motivo"]: r["count"] for r in judged.groupBy("motivo").count().collect()}
     total = sum(by_reason.values())
     reasons = {k: v for k, v in by_reason.items() if k is not None}

@@ -70,3 +70,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/opinara/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Checkpoint ``df`` eagerly into the shared checkpoint folder (set up first when
+    the session has none), cutting its lineage so later actions and retries all see
+    the same rows."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
