@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs over arriving analyses, answers and export files."""
