@@ -86,12 +86,12 @@ def train_sentiment_model(t: Tables, model_dir: str, now: dt.datetime = TRAIN_NO
     train, test = held_out(training_examples(t))
     train = materialize(train)
     model = sentiment_pipeline().fit(train)
-    model.write().overwrite().save(f"{model_dir}/pipeline")
+    model.write().save(f"{model_dir}/pipeline")
     (train.agg(F.count(F.lit(1)).alias("exemplos"))
      .select(wall_clock(now).alias("treinado_em"), "exemplos", F.lit(MODEL_NAME).alias("modelo"))
-     .write.mode("overwrite").parquet(f"{model_dir}/metadata"))
+     .write.parquet(f"{model_dir}/metadata"))
     metrics = class_metrics(predict(model, test))
-    metrics.write.mode("overwrite").parquet(f"{model_dir}/metrics")
+    metrics.write.parquet(f"{model_dir}/metrics")
     return spark.read.parquet(f"{model_dir}/metrics")
 
 

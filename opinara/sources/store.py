@@ -12,8 +12,10 @@ rewrite (update, delete, publish) writes one segment with the whole new table an
 commits a manifest naming only it. Readers of the old version keep their files. A
 manifest can also name an existing Parquet path, which is how a store starts from
 tables that already exist without copying them. Segment names can be chosen by the
-caller: committing a segment that the manifest already names is a no-op, which makes
-a replayed write idempotent.
+caller: committing a segment whose name the manifest already holds is a no-op, which
+makes a replayed write idempotent. Every attempt writes to a folder of its own
+(``seg-<name>--<unique>``), so nothing is ever overwritten or deleted; an attempt
+that failed before its commit only leaves an unreferenced folder behind.
 """
 
 from __future__ import annotations
@@ -123,7 +125,7 @@ class Store:
         the segment of that name (the rows a replayed write committed before)."""
         segs = self.segments(table, version)
         if exclude is not None:
-            segs = [s for s in segs if not s.endswith(f"/seg-{exclude}")]
+            segs = [s for s in segs if segment_name(s) != exclude]
         schema = SCHEMAS.get(table)
         if not segs:
             if schema is None:
@@ -147,18 +149,22 @@ class Store:
         return self._commit(table, [path], self.version(table))
 
     def _write_segment(self, table: str, df: DataFrame, name: str | None) -> str:
-        seg = f"{self.root}/{table}/seg-{name or uuid.uuid4().hex}"
-        df.write.mode("overwrite").parquet(seg)
+        unique = uuid.uuid4().hex
+        seg = f"{self.root}/{table}/seg-{name}--{unique}" if name else f"{self.root}/{table}/seg-{unique}"
+        df.write.parquet(seg)
         return seg
 
-    def append(self, table: str, df: DataFrame, segment: str | None = None) -> str:
+    def committed_names(self, table: str) -> set[str]:
+        """Names of the named segments in the table's current version."""
+        return {segment_name(s) for s in self.segments(table)} - {None}
+
+    def append(self, table: str, df: DataFrame, segment: str | None = None) -> str | None:
         """Write ``df`` as a new segment and commit it. With a ``segment`` name that is
         already committed, nothing is written (replays are no-ops)."""
         v = self.version(table)
         current = self.segments(table, v)
-        seg_path = f"{self.root}/{table}/seg-{segment}" if segment else None
-        if seg_path and seg_path in current:
-            return seg_path
+        if segment is not None and any(segment_name(s) == segment for s in current):
+            return None
         seg_path = self._write_segment(table, df, segment)
         self._commit(table, current + [seg_path], v)
         return seg_path
@@ -181,6 +187,14 @@ class Store:
             self._commit(table, [seg], v)
 
 
+def segment_name(path: str) -> str | None:
+    """The caller-given name of a segment path, None for unnamed segments."""
+    leaf = path.rstrip("/").rsplit("/", 1)[-1]
+    if not leaf.startswith("seg-") or "--" not in leaf:
+        return None
+    return leaf[len("seg-"):].rsplit("--", 1)[0]
+
+
 def open_store(spark: SparkSession, root: str, base_dir: str | None = None,
                tables: list[str] | None = None) -> Store:
     """Open a store; tables missing from it start from ``<base_dir>/<table>.parquet``."""

@@ -136,7 +136,9 @@ def test_incremental_summary_replays_and_half_merged_batches(spark, sf_small, tm
     with pytest.raises(RuntimeError):
         surveys.merge_summary_batch(store, t, second, "b")
     store.append = real_append
-    assert store.segments(surveys.CELLS)[-1].endswith("seg-b")
+    from opinara.sources.store import segment_name
+
+    assert segment_name(store.segments(surveys.CELLS)[-1]) == "b"
     surveys.merge_summary_batch(store, t, second, "b")
     surveys.merge_summary_batch(store, t, first, "a")          # replay of a finished batch
     for k, y in enumerate(years[2:]):
