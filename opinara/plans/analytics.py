@@ -675,3 +675,52 @@ FROM c
 """
 
 model_drift_by_month_job = _job(model_drift_by_month)
+
+
+# --- form coverage -----------------------------------------------------------------------
+
+def form_answer_coverage(t: Tables) -> DataFrame:
+    """Per survey: questions in its bridge, the display count its form asks for, bridge
+    questions answered at least once in the survey, answers to bridge questions, and
+    answers given in the survey to questions outside its bridge (a data-quality sign).
+    Answers count once per id; the counting runs on (survey, question) pairs."""
+    pairs = t.contem.select("id_avaliacao", "id_pergunta").distinct().withColumn("_in_form", F.lit(True))
+    answers = answers_once(t.resposta.where(F.col("id_avaliacao").isNotNull())
+                           .select("id_resposta", "id_avaliacao", "id_pergunta"))
+    per_question = answers.groupBy("id_avaliacao", "id_pergunta").agg(F.count(F.lit(1)).alias("_n"))
+    both = per_question.join(pairs, ["id_avaliacao", "id_pergunta"], "full")
+    in_form = F.col("_in_form").isNotNull()
+    stats = both.groupBy("id_avaliacao").agg(
+        F.count_if(in_form).alias("perguntas"),
+        F.count_if(in_form & F.col("_n").isNotNull()).alias("perguntas_respondidas"),
+        F.sum(F.when(in_form, F.col("_n"))).alias("respostas"),
+        F.sum(F.when(~in_form, F.col("_n"))).alias("respostas_fora"))
+    shown = F.try_variant_get(F.try_parse_json("modelo_avaliacao"), "$.qtd_perguntas_exibir", "int")
+    out = t.avaliacao.select("id_avaliacao", shown.alias("exibidas")).join(stats, "id_avaliacao", "left")
+    zero = F.lit(0).cast("bigint")
+    return out.select("id_avaliacao", F.coalesce("perguntas", zero).alias("perguntas"), "exibidas",
+                      F.coalesce("perguntas_respondidas", zero).alias("perguntas_respondidas"),
+                      F.coalesce(F.col("respostas").cast("bigint"), zero).alias("respostas"),
+                      F.coalesce(F.col("respostas_fora").cast("bigint"), zero).alias("respostas_fora"))
+
+
+FORM_ANSWER_COVERAGE_SQL = """
+WITH pairs AS (SELECT DISTINCT id_avaliacao, id_pergunta FROM contem),
+r AS (SELECT DISTINCT ON (id_resposta) * FROM resposta WHERE id_avaliacao IS NOT NULL),
+q AS (SELECT id_avaliacao, id_pergunta, count(*) AS n FROM r GROUP BY 1, 2),
+b AS (SELECT coalesce(q.id_avaliacao, p.id_avaliacao) AS id_avaliacao, q.n, p.id_pergunta IS NOT NULL AS in_form
+      FROM q FULL JOIN pairs p ON p.id_avaliacao = q.id_avaliacao AND p.id_pergunta = q.id_pergunta),
+s AS (SELECT id_avaliacao, count(*) FILTER (WHERE in_form) AS perguntas,
+             count(*) FILTER (WHERE in_form AND n IS NOT NULL) AS respondidas,
+             sum(n) FILTER (WHERE in_form) AS respostas, sum(n) FILTER (WHERE NOT in_form) AS fora
+      FROM b GROUP BY 1)
+SELECT a.id_avaliacao, CAST(coalesce(s.perguntas, 0) AS BIGINT) AS perguntas,
+       CASE WHEN json_valid(a.modelo_avaliacao)
+            THEN TRY_CAST(json_extract(a.modelo_avaliacao, '$.qtd_perguntas_exibir') AS INTEGER) END AS exibidas,
+       CAST(coalesce(s.respondidas, 0) AS BIGINT) AS perguntas_respondidas,
+       CAST(coalesce(s.respostas, 0) AS BIGINT) AS respostas,
+       CAST(coalesce(s.fora, 0) AS BIGINT) AS respostas_fora
+FROM avaliacao a LEFT JOIN s ON s.id_avaliacao = a.id_avaliacao
+"""
+
+form_answer_coverage_job = _job(form_answer_coverage)
