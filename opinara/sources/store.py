@@ -101,16 +101,27 @@ class Store:
                 continue
         return -1
 
-    def segments(self, table: str, version: int | None = None) -> list[str]:
+    def _manifest(self, table: str, version: int | None = None) -> tuple[list[str], dict[str, str]]:
         v = self.version(table) if version is None else version
         if v < 0:
-            return []
-        text = self._fs.read_text(f"{self._manifest_dir(table)}/{v:08d}.json")
-        return list(json.loads(text)["segments"])
+            return [], {}
+        body = json.loads(self._fs.read_text(f"{self._manifest_dir(table)}/{v:08d}.json"))
+        return list(body["segments"]), dict(body.get("names", {}))
+
+    def segments(self, table: str, version: int | None = None) -> list[str]:
+        return self._manifest(table, version)[0]
+
+    def segment_names(self, table: str, version: int | None = None) -> dict[str, str]:
+        """Path -> caller-given name of the named segments of a version."""
+        segs, names = self._manifest(table, version)
+        out = {p: segment_name(p) for p in segs if segment_name(p) is not None}
+        out.update({p: n for p, n in names.items() if p in segs})
+        return out
 
-    def _commit(self, table: str, segments: list[str], expected_version: int) -> int:
+    def _commit(self, table: str, segments: list[str], expected_version: int,
+                names: dict[str, str] | None = None) -> int:
         new_version = expected_version + 1
-        body = json.dumps({"segments": segments})
+        body = json.dumps({"segments": segments, "names": names or {}})
         if not self._fs.write_new(f"{self._manifest_dir(table)}/{new_version:08d}.json", body):
             raise RuntimeError(f"concurrent commit on table {table} at version {new_version}")
         return new_version
@@ -125,7 +136,8 @@ class Store:
         the segment of that name (the rows a replayed write committed before)."""
         segs = self.segments(table, version)
         if exclude is not None:
-            segs = [s for s in segs if segment_name(s) != exclude]
+            names = self.segment_names(table, version)
+            segs = [s for s in segs if names.get(s) != exclude]
         schema = SCHEMAS.get(table)
         if not segs:
             if schema is None:
@@ -156,18 +168,32 @@ class Store:
 
     def committed_names(self, table: str) -> set[str]:
         """Names of the named segments in the table's current version."""
-        return {segment_name(s) for s in self.segments(table)} - {None}
+        return set(self.segment_names(table).values())
 
     def append(self, table: str, df: DataFrame, segment: str | None = None) -> str | None:
         """Write ``df`` as a new segment and commit it. With a ``segment`` name that is
         already committed, nothing is written (replays are no-ops)."""
-        v = self.version(table)
-        current = self.segments(table, v)
-        if segment is not None and any(segment_name(s) == segment for s in current):
+        if segment is not None and segment in self.committed_names(table):
             return None
         seg_path = self._write_segment(table, df, segment)
-        self._commit(table, current + [seg_path], v)
-        return seg_path
+        return self._commit_added(table, seg_path, segment)
+
+    def append_path(self, table: str, path: str, segment: str) -> str | None:
+        """Commit an already written folder of Parquet files (with the table's columns,
+        possibly more) as a named segment, without copying it; a no-op when a segment
+        of that name is already committed."""
+        if segment in self.committed_names(table):
+            return None
+        return self._commit_added(table, path, segment)
+
+    def _commit_added(self, table: str, path: str, name: str | None) -> str:
+        v = self.version(table)
+        current, names = self._manifest(table, v)
+        names = {p: n for p, n in names.items() if p in current}
+        if name is not None and segment_name(path) != name:
+            names[path] = name
+        self._commit(table, current + [path], v, names)
+        return path
 
     def replace(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as the whole new version of the table. The previous version's
