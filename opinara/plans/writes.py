@@ -384,16 +384,19 @@ def update_training_labels_job(spark: SparkSession, tables_dir: str, now: dt.dat
 def delete_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four delete requests, each on the tables as given: analyses scoring above 1,
     analysis -1, surveys before period 202302, and questions nothing references."""
+    def unreferenced(store: Store) -> Callable[[DataFrame], DataFrame]:
+        return lambda questions: questions.join(_referenced_questions(store), "id_pergunta", "left_anti")
+
     requests = [
-        ("a", ANALYSIS, F.col("score") > F.lit(1)),
-        ("b", ANALYSIS, F.col("id") == F.lit(-1)),
-        ("c", SURVEY, F.col("periodo") < F.lit(202302)),
-        ("d", QUESTION, lambda q: q.join(_referenced_questions(store), "id_pergunta", "left_anti")),
+        ("a", ANALYSIS, lambda store: F.col("score") > F.lit(1)),
+        ("b", ANALYSIS, lambda store: F.col("id") == F.lit(-1)),
+        ("c", SURVEY, lambda store: F.col("periodo") < F.lit(202302)),
+        ("d", QUESTION, unreferenced),
     ]
     results = []
-    for name, table, where in requests:
+    for name, table, condition in requests:
         store = open_store(spark, scratch_path(spark, "store"), tables_dir, STORED_TABLES)
-        outcome, n = delete_rows(store, table, where)
+        outcome, n = delete_rows(store, table, condition(store))
         results.append((name, outcome, n))
     return spark.createDataFrame(results, "pedido string, resultado string, linhas bigint")
 
