@@ -172,7 +172,8 @@ def coerced(table: str, raw: bytes) -> list[tuple[int, str, str | None, bool]]:
             name = strip(h)
             if name in columns(table) and name != target:
                 out.append((n, name) + typed(name, normalized(rec.get(pos))))
-        if target:
+        has_header = target and any(strip(h).lower().replace("_", "") == ALIASES[table][1] for h in header)
+        if has_header:
             out.append((n, target) + typed(target, alias_value(table, header, rec)))
     return out
 
