@@ -146,3 +146,21 @@ def test_incremental_summary_replays_and_half_merged_batches(spark, sf_small, tm
     surveys.merge_summary_batch(store, t, fa.where(F.col("data_analise").isNull()), "null")
     got = sorted(normalized(store.read(surveys.SUMMARY).collect()), key=repr)
     assert got == sorted(normalized(reports.survey_summary(t).collect()), key=repr)
+
+
+def test_canonical_labels_option(spark, tmp_path):
+    from opinara.schemas import SCHEMAS
+
+    header = (b"id,id_avaliacao,contexto_pergunta,conteudo_resposta,modelo_utilizado,sentimento_classificado,"
+              b"ofensiva,motivo_ofensivo,score,data_analise,id_pergunta,id_resposta\n")
+    rows = b"1,1,q,t,m,positivo,0,,\"0,55\",,1,1\n2,1,q,t,m, NEUTRO ,0,,0.5,,1,2\n3,1,q,t,m,Misto,0,,0.5,,1,3\n"
+    # Made-up analysis export for the test.
+    exports = spark.createDataFrame([("z/frases/a.csv", "frases_analisadas", dt.datetime(2024, 1, 1),
+                                      bytearray(header + rows))], SCHEMAS["arquivos_exportados"])
+    strict = open_store(spark, str(tmp_path / "strict"), None, STORED_TABLES)
+    assert [(r["aceitas"], r["rejeitadas"]) for r in ingest.load_exports(strict, exports, NOW).collect()] == [(0, 3)]
+    lenient = open_store(spark, str(tmp_path / "lenient"), None, STORED_TABLES)
+    report = ingest.load_exports(lenient, exports, NOW, canonical_labels=True).collect()
+    assert [(r["aceitas"], r["rejeitadas"]) for r in report] == [(2, 1)]
+    assert sorted(r[0] for r in lenient.read("frases_analisadas").select("sentimento_classificado").collect()) == \
+        ["Neutro", "Positivo"]
