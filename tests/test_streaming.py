@@ -97,3 +97,25 @@ def test_answer_stream_accepts_first_copy_once(spark, sf_small, tmp_path):
     assert stored.count() == stored.select("id_resposta").distinct().count()
     quarantined = store.read(streams.ANSWER_QUARANTINE).count()
     assert stored.count() + quarantined == 2 * answers.count()
+
+
+def test_export_stream_matches_batch_statuses(spark, sf_small, tmp_path):
+    import datetime as dt
+
+    from opinara.plans import ingest
+    from opinara.schemas import STORED_TABLES
+
+    now = dt.datetime(2027, 1, 1)
+    exports = read_table(spark, sf_small, "arquivos_exportados")
+    folder = str(tmp_path / "landing")
+    _land(exports, folder, "arquivos_exportados", 2)
+    store = open_store(spark, str(tmp_path / "store"), sf_small, STORED_TABLES)
+    streams.load_exports_stream(streams.table_stream(spark, folder, "arquivos_exportados"), store,
+                                str(tmp_path / "ck"), now)
+    streamed = {r["caminho"]: r for r in store.read(ingest.LOG_TABLE).collect()}
+    batch_store = open_store(spark, str(tmp_path / "batch"), sf_small, STORED_TABLES)
+    batch = {r["caminho"]: r for r in ingest.load_exports(batch_store, exports, now).collect()}
+    assert set(streamed) == set(batch)
+    for path, row in streamed.items():
+        assert (row["status"], row["linhas"]) == (batch[path]["status"], batch[path]["linhas"])
+        assert row["linhas"] == row["aceitas"] + row["rejeitadas"]
