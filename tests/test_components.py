@@ -43,3 +43,14 @@ def test_matches_union_find(spark):
     link_df = spark.createDataFrame(links, "s bigint, q bigint").join(node_df, "s", "left_semi")
     got = {r[0]: r[1] for r in shared_key_components(node_df, link_df, "s", "q").collect()}
     assert got == expected
+
+
+def test_long_chain_in_random_order(spark):
+    rng = random.Random(11)
+    order = list(range(1, 5001))
+    rng.shuffle(order)
+    links = [(n, i) for i, n in enumerate(order)] + [(n, i + 1) for i, n in enumerate(order)]
+    got = shared_key_components(spark.createDataFrame([(n,) for n in order], "s bigint"),
+                                spark.createDataFrame(links, "s bigint, q bigint"), "s", "q")
+    assert got.count() == 5000
+    assert [r[0] for r in got.select("componente").distinct().collect()] == [1]
