@@ -6,8 +6,12 @@ Every job is a function of ``(spark, tables_dir)`` and returns one row per docum
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from opinara.llm.labelled import fold
+from opinara.llm.language import fit_languages, identify_languages
 from opinara.llm.near_duplicates import near_duplicate_components
+from opinara.llm.quality import fit_quality, score_quality
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -17,3 +21,19 @@ def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their 5-word shingles."""
     return near_duplicate_components(read(spark, tables_dir, "documents"))
+
+
+def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each document resembles text labelled good; every fifth id is held out of fitting."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", (fold("doc_id", 5) == 0).alias("held_out"))
+    labels = read(spark, tables_dir, "labels").where(fold("doc_id", 5) != 0).select("doc_id", F.col("quality").alias("label"))
+    return (score_quality(docs, fit_quality(docs, labels))
+            .select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
+def languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document; every fifth id is held out of fitting."""
+    docs = read(spark, tables_dir, "documents")
+    labels = docs.where(fold("doc_id", 5) != 0).select("doc_id", F.col("lang").alias("label"))
+    return (identify_languages(docs.select("doc_id", "text", (fold("doc_id", 5) == 0).alias("held_out")), fit_languages(docs, labels))
+            .select("doc_id", "held_out", "lang_pred", "score"))
