@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opinara.llm.automaton import suffix_automaton
 from opinara.llm.labelled import sample_per_label, with_texts
 from opinara.llm.words import slices, text_bytes
 
@@ -41,36 +42,6 @@ class LanguageModel:
     weights: np.ndarray
 
 
-def suffix_automaton(text: bytes) -> list[dict[int, int]]:
-    """Transitions of the smallest automaton for the substrings of ``text``; state 0 is first."""
-    steps, link, length = [{}], [-1], [0]
-    last = 0
-    for c in text:
-        new = len(steps)
-        steps.append({})
-        link.append(0)
-        length.append(length[last] + 1)
-        p = last
-        while p >= 0 and c not in steps[p]:
-            steps[p][c] = new
-            p = link[p]
-        if p >= 0:
-            q = steps[p][c]
-            if length[q] == length[p] + 1:
-                link[new] = q
-            else:
-                copy = len(steps)
-                steps.append(dict(steps[q]))
-                link.append(link[q])
-                length.append(length[p] + 1)
-                while p >= 0 and steps[p].get(c) == q:
-                    steps[p][c] = copy
-                    p = link[p]
-                link[q] = link[new] = copy
-        last = new
-    return steps
-
-
 def plain(text) -> F.Column:
     """Lower case, with every run of ASCII characters other than letters as one space."""
     return F.regexp_replace(F.lower(text), r"[\x00-\x60\x7B-\x7F]+", " ")
@@ -84,7 +55,7 @@ def build_model(samples: dict[str, bytes]) -> LanguageModel:
     codes[known] = np.arange(1, len(known) + 1)
     tables, roots, states = [], [], 0
     for language in languages:
-        automaton = suffix_automaton(samples[language])
+        automaton = suffix_automaton(samples[language]).steps
         first = np.full(len(known) + 1, states, np.int32) | CUT
         for c, to in automaton[0].items():
             first[codes[c]] = (states + to) | CUT

@@ -28,20 +28,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opinara.llm.filters import key_filter, may_contain
+from opinara.llm.stages import stored
 from opinara.llm.words import SPACED, U64, find_words, mix, slices, window_hashes
 from opinara.operators.components import link_components
-from opinara.session import scratch_path
 
 #: Longest list of frequent shingles that tasks receive (8 bytes each).
 MAX_FREQUENT = 1 << 20
-#: Bits of the filter that says which documents' sets are needed (a fixed 4 MB).
-FILTER_BITS = 1 << 25
-
-
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back, so that no step runs twice."""
-    df.write.parquet(path := scratch_path(df.sparkSession, name))
-    return df.sparkSession.read.parquet(path)
 
 
 def _shingle_sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -111,29 +104,20 @@ def shingle_prefixes(docs: DataFrame, size: int, threshold: Fraction, frequent:
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     """The pairs (a, b) of classes whose full sets are similar enough.
 
-    Sets are computed again from the texts of one document per class in question. A bit
-    filter of fixed size picks those texts; a false hit only costs time."""
-    pairs = _stored(pairs, "shingle-pairs")
+    Sets are computed again from the texts of one document per class in question, which a
+    filter of fixed size picks."""
+    pairs = stored(pairs, "shingle-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("cls")).distinct().join(classes, "cls")
-    place = F.pmod(F.xxhash64("ref"), F.lit(FILTER_BITS))
-    blocks = (wanted.select(place.alias("p")).groupBy(F.expr("bitmap_bucket_number(p + 1)").alias("block"))
-              .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(p + 1))").alias("bits")).collect())
-    shared = docs.sparkSession.sparkContext.broadcast({r["block"]: bytes(r["bits"]) for r in blocks})
+    shared = docs.sparkSession.sparkContext.broadcast(key_filter(wanted, "ref"))
 
     def needed(batches):
-        bits = {k: np.unpackbits(np.frombuffer(v, np.uint8), bitorder="little") for k, v in shared.value.items()}
         for batch in batches:
-            at = batch.column("bit").to_numpy()
-            keep = np.zeros(len(at), bool)
-            for block in np.unique(at >> 15):
-                if block + 1 in bits:
-                    here = at >> 15 == block
-                    keep[here] = bits[block + 1][at[here] & 0x7FFF] == 1
+            keep = may_contain(shared.value, batch.column("ref").to_numpy())
             for part, sets in _shingle_sets(batch.filter(pa.array(keep)), size):
                 yield pa.RecordBatch.from_arrays(
                     [part.column("ref"), pa.array([s.tobytes() for s in sets], pa.binary())], ["ref", "tokens"])
 
-    sets = (docs.withColumn("bit", place).select("ref", "text", "bit").mapInArrow(needed, "ref long, tokens binary")
+    sets = (docs.select("ref", "text").mapInArrow(needed, "ref long, tokens binary")
             .join(classes, "ref").select("cls", "tokens"))
     sides = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b").select("a", "b", "left", "right"))
     up, down = threshold.numerator, threshold.denominator
@@ -165,8 +149,8 @@ def near_duplicate_components(documents: DataFrame, size: int = 5, threshold: Fr
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("ref"))
 
-    rows = _stored(shingle_prefixes(docs, size, threshold, frequent_shingles(docs, size)), "shingle-prefixes")
-    classes = _stored(rows.where("n > 0").groupBy("cls").agg(
+    rows = stored(shingle_prefixes(docs, size, threshold, frequent_shingles(docs, size)), "shingle-prefixes")
+    classes = stored(rows.where("n > 0").groupBy("cls").agg(
         F.min("ref").alias("ref"), F.min("n").alias("n"), F.min("grp").alias("grp"), F.min("doc_id").alias("doc_id")),
         "shingle-classes")
     groups = classes.groupBy("grp").agg(F.min("ref").alias("ref"), F.min("cls").alias("head"), F.min("n").alias("n"),
@@ -177,8 +161,8 @@ def near_duplicate_components(documents: DataFrame, size: int = 5, threshold: Fr
                .select("grp", "members", F.explode("prefix").alias("t")))
     met = (entries.groupBy("t").agg(F.sum("members").alias("m"), F.min("grp").alias("pivot")).where("m > 1")
            .select("t", "pivot"))
-    lists = _stored(entries.join(met, "t").select("t", "grp", "pivot"), "shingle-lists")
-    shared = _stored(lists.groupBy("grp").agg(F.collect_set("t").alias("ts")).join(groups, "grp")
+    lists = stored(entries.join(met, "t").select("t", "grp", "pivot"), "shingle-lists")
+    shared = stored(lists.groupBy("grp").agg(F.collect_set("t").alias("ts")).join(groups, "grp")
                     .select("grp", "head", "n", "ts"), "shared-prefixes")
 
     def possible(pairs: DataFrame) -> DataFrame:
@@ -193,15 +177,15 @@ def near_duplicate_components(documents: DataFrame, size: int = 5, threshold: Fr
     # First each group against the pivots of its shingles, and members against their group's head.
     to_pivot = possible(lists.where("grp <> pivot").select(F.col("grp").alias("g1"), F.col("pivot").alias("g2")).distinct())
     to_head = classes.join(groups.select("grp", "head"), "grp").where("cls <> head")
-    first = _stored(_verified(to_pivot.select(F.col("h1").alias("a"), F.col("h2").alias("b"))
+    first = stored(_verified(to_pivot.select(F.col("h1").alias("a"), F.col("h2").alias("b"))
                              .union(to_head.select(F.col("cls").alias("a"), F.col("head").alias("b"))),
                              classes.select("cls", "ref"), docs, size, threshold), "shingle-links")
-    labels = _stored(link_components(first, "a", "b"), "shingle-components")
+    labels = stored(link_components(first, "a", "b"), "shingle-components")
 
     # Then every pair that meets in a shingle but is still in different components.
     placed = (classes.select("cls", "grp", "n").join(labels, F.col("cls") == F.col("node"), "left")
               .select("cls", "grp", "n", F.coalesce("component", "cls").alias("c")))
-    cells = _stored(placed, "shingle-cells")
+    cells = stored(placed, "shingle-cells")
     here = lists.select("t", "grp").join(cells.select("grp", "c", "n").distinct(), "grp")
     homes = (here.groupBy("t", "c").agg(F.count("*").alias("k")).groupBy("t")
              .agg(F.max_by("c", F.struct("k", "c")).alias("home"), F.count("*").alias("cs")).where("cs > 1"))

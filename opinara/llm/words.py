@@ -164,3 +164,11 @@ def slices(batch: pa.RecordBatch, column: str = "text", step_bytes: int = STEP_B
             begin, total = i, 0
         total += n
     yield batch.slice(begin)
+
+
+def prefix_hashes(words: Words, size: int) -> np.ndarray:
+    """Hashes of the first ``size`` bytes of each word, A-Z as a-z; a shorter word's own hash."""
+    end = np.minimum(words.end, words.start + size)
+    with np.errstate(over="ignore"):
+        raw = _prefix_sums(words.data, _FOLDED, words.start, end)
+        return mix(raw + (end - words.start).astype(U64) * U64(0xA24BAED4963EE407))
