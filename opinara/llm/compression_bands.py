@@ -15,6 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opinara.llm.stages import row_type
 from opinara.llm.words import SPACED, U64, find_words, mix, slices, window_hashes
 
 CHUNK_BYTES = 4096
@@ -96,9 +97,8 @@ def measure_texts(documents: DataFrame) -> DataFrame:
                      pa.array([len(t) for t in texts], pa.int64()), pa.array(shares[:, 0]), pa.array(shares[:, 1])],
                     [*(f.name for f in kept), *_MEASURES, "n_bytes", "ratio", "bad_chunks"])
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), *(f"{m} long" for m in _MEASURES),
-                        "n_bytes long, ratio double, bad_chunks double"])
-    return documents.mapInArrow(measure, schema)
+    added = ", ".join([*(f"{m} long" for m in _MEASURES), "n_bytes long, ratio double, bad_chunks double"])
+    return documents.mapInArrow(measure, row_type(kept, added))
 
 
 def base_failed() -> Column:

@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opinara.llm.filters import key_filter, may_contain
-from opinara.llm.stages import stored
+from opinara.llm.stages import row_type, stored
 from opinara.llm.words import ALNUM, U64, Words, find_words, slices, window_hashes
 
 WINDOW = 13
 GRAM = 8
 
-_SPAN = "print long, key long, start int, size int"
+_SPAN = "print: long, key: long, start: int, size: int"
 
 
 def _spans(words: Words, size: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -59,7 +59,7 @@ def item_windows(benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM) -
                          pa.array(np.full(own.sum(), size), pa.int32())], ["item_id", "print", "key", "start", "size"])
 
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
-    return items.mapInArrow(scan, f"item_id string, {_SPAN}")
+    return items.mapInArrow(scan, "item_id string, print long, key long, start int, size int")
 
 
 def _document_spans(documents: DataFrame, bits: np.ndarray, sizes: list[int], window: int, gram: int) -> DataFrame:
@@ -86,7 +86,7 @@ def _document_spans(documents: DataFrame, bits: np.ndarray, sizes: list[int], wi
                     ["doc_id", "n_words", "spans"])
 
     return (documents.select("doc_id", "text")
-            .mapInArrow(scan, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_words long, spans array<struct<{_SPAN.replace(' ', ':').replace(',:', ',')}>>")
+            .mapInArrow(scan, row_type([documents.schema["doc_id"]], f"n_words long, spans array<struct<{_SPAN}>>"))
             .withColumn("row", F.monotonically_increasing_id()))
 
 

@@ -67,10 +67,11 @@ def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token ids and read back where each one stands."""
-    return _tokenized(read(spark, tables_dir, "documents"))
+    return tokenize(read(spark, tables_dir, "documents"))
 
 
-def _tokenized(documents: DataFrame) -> DataFrame:
+def tokenize(documents: DataFrame) -> DataFrame:
+    """Write documents as token ids to a new folder and read back where each one stands."""
     write_tokens(documents, path := scratch_path(documents.sparkSession, "tokens"), tokenizer_file(), END_ID)
     return token_documents(documents.sparkSession, path)
 

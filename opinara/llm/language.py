@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from opinara.llm.automaton import suffix_automaton
 from opinara.llm.labelled import sample_per_label, with_texts
+from opinara.llm.stages import row_type
 from opinara.llm.words import slices, text_bytes
 
 PIECE = 192
@@ -138,6 +139,5 @@ def identify_languages(documents: DataFrame, model: LanguageModel, unknown: str
                     [*(part.column(f.name) for f in kept), pa.array(names, pa.string()), pa.array(score)],
                     [*(f.name for f in kept), "lang_pred", "score"])
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "lang_pred string", "score double"])
     return (documents.withColumn("has_letter", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-            .withColumn("text", plain("text")).mapInArrow(parse, schema))
+            .withColumn("text", plain("text")).mapInArrow(parse, row_type(kept, "lang_pred string, score double")))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opinara.llm.automaton import SuffixAutomaton, suffix_automaton
+from opinara.llm.stages import row_type
 from opinara.llm.words import ALNUM, Words, find_words, slices
 
 #: Names that say under which licence a text stands, wherever they occur.
@@ -208,8 +209,7 @@ def scan_licences(documents: DataFrame, index: LicenceIndex | None = None, least
                 measures = pa.RecordBatch.from_pylist(rows, schema=_FOUND_ARROW)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *measures.columns], ["doc_id", *measures.schema.names])
 
-    doc_type = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(scan, f"doc_id {doc_type}, {_FOUND}")
+    return documents.select("doc_id", "text").mapInArrow(scan, row_type([documents.schema["doc_id"]], _FOUND))
 
 
 _FOUND_ARROW = pa.schema([

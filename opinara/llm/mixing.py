@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opinara.llm.labelled import sample_per_label, with_texts
-from opinara.llm.stages import stored
+from opinara.llm.stages import row_type, stored
 from opinara.llm.words import ALNUM, U64, find_words, slices
 
 BUCKETS = 1 << 14
@@ -98,8 +98,7 @@ def with_memberships(documents: DataFrame, model: DomainModel, domain: str) -> D
                 yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), pa.array(counts, pa.int64()), rows],
                                                  [*(f.name for f in kept), "n_words", "shares"])
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "n_words long, shares array<double>"])
-    return documents.mapInArrow(measure, schema)
+    return documents.mapInArrow(measure, row_type(kept, "n_words long, shares array<double>"))
 
 
 @dataclass(frozen=True)
@@ -178,9 +177,8 @@ def with_rates(members: DataFrame, plan: RatePlan) -> DataFrame:
             rates = plan.rates(_shares(batch))[0] if batch.num_rows else np.zeros(0)
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), pa.array(rates)], [*(f.name for f in kept), "rate"])
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "rate double"])
     chance = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 20)) / (1 << 20)
-    return members.mapInArrow(rate, schema).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    return members.mapInArrow(rate, row_type(kept, "rate double")).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
 def mixing_rates(documents: DataFrame, domain: str, power: float = 0.7) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opinara.llm.labelled import sample_per_label, with_texts
+from opinara.llm.stages import row_type
 
 CHUNK_BYTES = 1024
 DICTIONARY_BYTES = 112_640
@@ -69,8 +70,7 @@ def _differences(docs: DataFrame, model: CompressionModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), values],
                                              [*(f.name for f in kept), "difference"])
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "difference double"])
-    return docs.mapInArrow(measure, schema)
+    return docs.mapInArrow(measure, row_type(kept, "difference double"))
 
 
 def _train_dictionary(samples: list[bytes]) -> bytes:

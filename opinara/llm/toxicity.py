@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opinara.llm.labelled import sample_per_label, with_texts
-from opinara.llm.stages import stored
+from opinara.llm.stages import row_type, stored
 from opinara.llm.words import ALNUM, U64, Words, find_words, prefix_hashes, slices
 
 #: Bytes of the word beginnings that count as terms beside whole words.
@@ -129,8 +129,7 @@ def with_features(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
                 flat = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * len(FEATURES), pa.int32()), pa.array(values.ravel()))
                 yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), flat], [*(f.name for f in kept), "features"])
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "features array<double>"])
-    return documents.mapInArrow(measure, schema).withColumn("features", array_to_vector("features"))
+    return documents.mapInArrow(measure, row_type(kept, "features array<double>")).withColumn("features", array_to_vector("features"))
 
 
 @dataclass(frozen=True)
