@@ -9,6 +9,9 @@ once however often a task was retried, on any store.
 
 from __future__ import annotations
 
+import functools
+import json
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -79,6 +82,57 @@ class Boundaries:
         return (ones - np.arange(self.count) << self.width) + bits.sum(axis=1)
 
 
+class WordEncoder:
+    """Encodes whole texts, remembering the ids of words it has met.
+
+    Byte-level tokenizers never join characters across a space that follows another character,
+    so a text's ids are those of its words, each with the space before it. Words repeat, and
+    looking them up is many times faster than encoding them again. Tokenizers of other kinds
+    encode whole texts. Of the words not met lately, at most ``room`` are kept.
+    """
+
+    def __init__(self, tokenizer_file: str, room: int = 200_000):
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        settings = json.loads(self.tokenizer.to_str())
+        split = settings["pre_tokenizer"] or {}
+        self.by_word = (split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
+                        and not settings["normalizer"] and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in settings["added_tokens"]))
+        self.room = room
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        if not self.by_word:
+            return self._encode(texts)
+        split = [_WORD_ENDS(text) for text in texts]
+        if len(self.recent) > self.room:
+            self.recent, self.older = {}, self.recent
+        new = []
+        for word in {word for words in split for word in words[1:]}.difference(self.recent):
+            if word in self.older:
+                self.recent[word] = self.older[word]
+            else:
+                new.append(word)
+        self.recent.update(zip(new, self._encode([" " + word for word in new]), strict=True))
+        heads = self._encode([words[0] for words in split])
+        return [head + b"".join(map(self.recent.__getitem__, words[1:])) for head, words in zip(heads, split, strict=True)]
+
+
+#: Splits at spaces after a character that is not white space.
+_WORD_ENDS = re.compile(r"(?<=\S) ").split
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder per Python worker, so that its words outlive a task."""
+    return WordEncoder(tokenizer_file)
+
+
+
 _BLOCK = ("shard int, block int, doc_ids array<long>, ids binary, n_ids long, width int, low binary, high binary, samples binary")
 
 
@@ -95,27 +149,28 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
                .withColumn("shard", F.spark_partition_id()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
+        end = np.array([end_id], "<u4").tobytes()
         block, shard, docs, parts, size = 0, 0, [], [], 0
 
         def close() -> pa.RecordBatch:
-            ends = Boundaries.encode(np.cumsum([len(p) for p in parts]))
+            ends = Boundaries.encode(np.cumsum([len(p) // 4 for p in parts]))
             return pa.RecordBatch.from_pylist([{
-                "shard": shard, "block": block, "doc_ids": docs, "ids": np.concatenate(parts).tobytes(), "n_ids": size,
+                "shard": shard, "block": block, "doc_ids": docs, "ids": b"".join(parts), "n_ids": size,
                 "width": ends.width, "low": ends.low, "high": ends.high, "samples": ends.samples.tobytes()}], schema=_ARROW)
 
         for batch in batches:
             for part in slices(batch):
-                texts = [t or "" for t in part.column("text").to_pylist()]
                 shard = part.column("shard")[0].as_py()
-                for doc, found in zip(part.column("doc_id").to_pylist(), tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-                    ids = np.array([*found.ids, end_id], "<u4")
-                    if docs and size + len(ids) > BLOCK_IDS:
+                found = encoder.encode([text or "" for text in part.column("text").to_pylist()])
+                for doc, ids in zip(part.column("doc_id").to_pylist(), found, strict=True):
+                    n = len(ids) // 4 + 1
+                    if docs and size + n > BLOCK_IDS:
                         yield close()
                         block, docs, parts, size = block + 1, [], [], 0
                     docs.append(doc)
-                    parts.append(ids)
-                    size += len(ids)
+                    parts.append(ids + end)
+                    size += n
         if docs:
             yield close()
 
