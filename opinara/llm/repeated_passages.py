@@ -90,10 +90,12 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
     found = ranked.withColumn("ref", F.xxhash64("rank", "text")).mapInArrow(
         locate, "rank long, ref long, key long, nth long, words long, start long, end long, again boolean")
     repeats = (found.join(owners, "key", "left").where("again OR first < rank")
-               .select("rank", "ref", "nth", "words", "start", "end", F.coalesce("first", "rank").alias("first")).distinct())
-    run = F.col("nth") - F.row_number().over(Window.partitionBy("ref", "rank").orderBy("nth"))
-    return (repeats.withColumn("run", run).groupBy("ref", "rank", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"), F.min("first").alias("first"))
+               .select("rank", "ref", "nth", "words", "start", "end", F.coalesce("first", "rank").alias("first")))
+    # One shuffle brings a document's repeats together for all three steps that follow.
+    once = repeats.repartition("ref").dropDuplicates(["ref", "nth"])
+    run = F.col("nth") - F.row_number().over(Window.partitionBy("ref").orderBy("nth"))
+    return (once.withColumn("run", run).groupBy("ref", "run")
+            .agg(F.min("rank").alias("rank"), F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"), F.min("first").alias("first"))
             .where(F.col("n_words") >= least_words)
             .select(*(F.when(F.col(c) < (1 << 63) - 1, F.col(c)).alias(name) for c, name in (("rank", "doc_id"),)),
                     "start", "end", "n_words", F.when(F.col("first") < (1 << 63) - 1, F.col("first")).alias("first_doc_id")))
