@@ -56,8 +56,8 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
     """Find the passages of ``documents`` (``doc_id``, ``text``) to remove as repeats.
 
     Returns one row per passage: ``doc_id``, ``start`` and ``end`` (characters of the original
-    text, from 0), ``n_words`` and ``first_doc_id``, the smallest id among the documents in
-    which its units were first seen (the document itself for a repeat within it). Documents
+    text, from 0), ``n_words`` and ``first_doc_id``, the smallest id among the documents that
+    hold its longest unit (the document itself for a repeat within it). Documents
     without repeats have no rows; null and empty texts have none. Rows without a ``doc_id``
     rank last. Repeated rows rank equal, keep the same text and are reported once.
     """
@@ -95,7 +95,7 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
     once = repeats.repartition("ref").dropDuplicates(["ref", "nth"])
     run = F.col("nth") - F.row_number().over(Window.partitionBy("ref").orderBy("nth"))
     return (once.withColumn("run", run).groupBy("ref", "run")
-            .agg(F.min("rank").alias("rank"), F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"), F.min("first").alias("first"))
+            .agg(F.min("rank").alias("rank"), F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"), F.max_by("first", F.struct("words", -F.col("first"))).alias("first"))
             .where(F.col("n_words") >= least_words)
             .select(*(F.when(F.col(c) < (1 << 63) - 1, F.col(c)).alias(name) for c, name in (("rank", "doc_id"),)),
                     "start", "end", "n_words", F.when(F.col("first") < (1 << 63) - 1, F.col("first")).alias("first_doc_id")))
