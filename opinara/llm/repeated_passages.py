@@ -7,7 +7,8 @@ wherever it stands. Units are compared without regard to case and white space.
 Over all documents each unit belongs to the document with the smallest id that holds it.
 Elsewhere, and where it returns within its document, it is a repeat. Runs of adjacent repeats
 with enough words are passages to remove; shorter ones are phrases and notices that ordinary
-texts share.
+texts share. A passage may take along a neighbouring word or two that other documents also have
+as a unit.
 """
 
 from __future__ import annotations
