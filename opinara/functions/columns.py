@@ -64,9 +64,13 @@ def exact_mean(c: str | Column, scale: int) -> Column:
 
 
 def mean_from_parts(total: str | Column, n: str | Column, scale: int) -> Column:
-    """Rounded exact mean from a stored sum and count (for merged partial aggregates)."""
-    n = col_(n).cast("decimal(20,0)")
-    return F.round(F.try_divide(col_(total), F.when(n > 0, n)), scale).cast(f"decimal(10,{scale})")
+    """Rounded exact mean from a stored sum and count (for merged partial aggregates).
+
+    Sums of sums have the widest decimal type, whose quotients keep few places; narrower
+    types leave room for twenty, so the value is rounded only once.
+    """
+    n = col_(n).cast("decimal(15,0)")
+    return F.round(F.try_divide(col_(total).cast("decimal(22,4)"), F.when(n > 0, n)), scale).cast(f"decimal(10,{scale})")
 
 
 def percent(part: str | Column, whole: str | Column, scale: int = 2) -> Column:

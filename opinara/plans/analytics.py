@@ -483,11 +483,13 @@ def form_definition_check(t: Tables) -> DataFrame:
     are gathered into arrays.
     """
     v = F.try_parse_json("modelo_avaliacao")
-    listed = F.try_variant_get(v, "$.ordem_perguntas", "array<bigint>")
+    integers = F.schema_of_variant(F.try_variant_get(v, "$.ordem_perguntas", "variant")).isin("ARRAY<BIGINT>", "ARRAY<VOID>")
+    listed = F.when(integers, F.try_variant_get(v, "$.ordem_perguntas", "array<bigint>"))
+    shown = F.schema_of_variant(F.try_variant_get(v, "$.qtd_perguntas_exibir", "variant")) == "BIGINT"
     forms = t.avaliacao.select(
         "id_avaliacao",
         listed.alias("listed"),
-        F.try_variant_get(v, "$.qtd_perguntas_exibir", "int").alias("qtd_exibir"),
+        F.when(shown, F.try_variant_get(v, "$.qtd_perguntas_exibir", "int")).alias("qtd_exibir"),
     )
     valid = F.col("listed").isNotNull() & F.forall("listed", lambda x: x.isNotNull())
     forms = forms.withColumn("_valid", valid)
@@ -518,14 +520,15 @@ def form_definition_check(t: Tables) -> DataFrame:
 def approx_distinct_answer_texts(t: Tables, rsd: float = 0.01) -> DataFrame:
     """Per question: exact count of answers with a text and an estimate (HyperLogLog++)
     of their distinct trimmed, lower-cased texts. The sketch merges map-side, so a
-    question with a huge number of answers never gathers its texts in one place."""
+    question with a huge number of answers never gathers its texts in one place. Exact
+    counts are taken apart from it, or a sketch per answer would be shuffled."""
     texto = F.lower(strip_ws("conteudo_resposta"))
     answers = (t.resposta.where(F.col("id_pergunta").isNotNull())
                .select("id_resposta", "id_pergunta", texto.alias("texto"))
                .where(F.col("texto").isNotNull() & (F.col("texto") != "")))
-    return (answers.groupBy("id_pergunta")
-            .agg(F.count_distinct("id_resposta").alias("respostas"),
-                 F.approx_count_distinct("texto", rsd).alias("textos_aprox")))
+    counts = answers.groupBy("id_pergunta").agg(F.count_distinct("id_resposta").alias("respostas"))
+    texts = answers.groupBy("id_pergunta").agg(F.approx_count_distinct("texto", rsd).alias("textos_aprox"))
+    return counts.join(texts, "id_pergunta")
 
 
 def approx_score_quantiles_by_model(t: Tables, accuracy: int = 10000) -> DataFrame:

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +49,7 @@ def sentiment_pipeline(reg_param: float = 0.001, max_iter: int = 200) -> Pipelin
     return Pipeline(stages=[
         StringIndexer(inputCol="rotulo", outputCol="label", stringOrderType="alphabetAsc"),
         RegexTokenizer(inputCol="texto", outputCol="tokens", pattern=r"[^\p{L}]+", toLowercase=True),
-        CountVectorizer(inputCol="tokens", outputCol="features", minDF=2.0, vocabSize=1 << 18),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18),
         LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                            regParam=reg_param, maxIter=max_iter),
     ])
@@ -114,7 +114,7 @@ def classify_unanalyzed_answers(store: Store, t: Tables, model: PipelineModel, n
     start = store.read(ANALYSIS).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     ranked = assign_ids(predicted, "id", start, [F.asc("id_resposta")])
     batch = ranked.select(
-        "id", "id_avaliacao", F.col("texto_pergunta").alias("contexto_pergunta"), "conteudo_resposta",
+        "id", "id_avaliacao", F.substring("texto_pergunta", 1, 255).alias("contexto_pergunta"), "conteudo_resposta",
         F.lit(MODEL_NAME).alias("modelo_utilizado"), F.col("previsto").alias("sentimento_classificado"),
         F.lit(False).alias("ofensiva"), F.lit(None).cast("string").alias("motivo_ofensivo"),
         F.col("confianca").alias("score"), wall_clock(now).alias("data_analise"),

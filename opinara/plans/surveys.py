@@ -52,8 +52,8 @@ VIEWS = {
     "vw_perguntas_e_respostas_por_avaliacao": reports.questions_and_answers,
 }
 
-# SQL functions over helper views holding the analyses once per id and the distinct
-# bridge pairs; each states the same rows as its DataFrame counterpart.
+# SQL functions over helper views holding the analyses once per id and every survey's
+# questions; each states the same rows as its DataFrame counterpart.
 _FUNCTIONS = {
     "resumo_avaliacao": ("table_function", """
         CREATE OR REPLACE TEMPORARY FUNCTION resumo_avaliacao()
@@ -65,17 +65,14 @@ _FUNCTIONS = {
         CREATE OR REPLACE TEMPORARY FUNCTION buscar_perguntas_por_avaliacao(p_id_avaliacao BIGINT)
         RETURNS TABLE (id_pergunta_retorno BIGINT, texto_pergunta_retorno STRING, tipo_pergunta_retorno STRING,
                        data_registro_retorno TIMESTAMP_NTZ)
-        RETURN SELECT p.id_pergunta, p.texto_pergunta, p.tipo_pergunta, p.data_hr_registro
-               FROM pergunta p JOIN vw_pares_avaliacao_pergunta c ON c.id_pergunta = p.id_pergunta
-               WHERE c.id_avaliacao = p_id_avaliacao ORDER BY p.id_pergunta"""),
+        RETURN SELECT id_pergunta, texto_pergunta, tipo_pergunta, data_hr_registro
+               FROM vw_perguntas_por_avaliacao WHERE id_avaliacao = p_id_avaliacao ORDER BY id_pergunta"""),
     "buscar_perguntas_por_periodo": ("table_function", """
         CREATE OR REPLACE TEMPORARY FUNCTION buscar_perguntas_por_periodo(p_periodo INT)
         RETURNS TABLE (id_pergunta_retorno BIGINT, texto_pergunta_retorno STRING, tipo_pergunta_retorno STRING,
                        id_avaliacao_retorno BIGINT, periodo_avaliacao_retorno INT)
-        RETURN SELECT p.id_pergunta, p.texto_pergunta, p.tipo_pergunta, a.id_avaliacao, a.periodo
-               FROM avaliacao a JOIN vw_pares_avaliacao_pergunta c ON c.id_avaliacao = a.id_avaliacao
-               JOIN pergunta p ON p.id_pergunta = c.id_pergunta
-               WHERE a.periodo = p_periodo ORDER BY a.id_avaliacao, p.id_pergunta"""),
+        RETURN SELECT id_pergunta, texto_pergunta, tipo_pergunta, id_avaliacao, periodo
+               FROM vw_perguntas_por_avaliacao WHERE periodo = p_periodo ORDER BY id_avaliacao, id_pergunta"""),
     "buscar_frases_por_sentimento": ("table_function", """
         CREATE OR REPLACE TEMPORARY FUNCTION buscar_frases_por_sentimento(p_sentimento STRING,
                                                                          p_id_pergunta BIGINT DEFAULT NULL)
@@ -103,7 +100,8 @@ def register_sql_surface(t: Tables) -> DataFrame:
     for name in (SURVEY, QUESTION, BRIDGE, "resposta", ANALYSIS):
         t[name].createOrReplaceTempView(name)
     once_per_key(t.frases_analisadas, ["id"]).createOrReplaceTempView("vw_frases_unicas")
-    t.contem.select("id_avaliacao", "id_pergunta").distinct().createOrReplaceTempView("vw_pares_avaliacao_pergunta")
+    (t.contem.select("id_avaliacao", "id_pergunta").distinct().join(t.pergunta, "id_pergunta")
+     .join(t.avaliacao.select("id_avaliacao", "periodo"), "id_avaliacao", "left").createOrReplaceTempView("vw_perguntas_por_avaliacao"))
     for view, build in VIEWS.items():
         build(t).createOrReplaceTempView(view)
     for _, ddl in _FUNCTIONS.values():

@@ -117,8 +117,8 @@ def update_rows(store: Store, table: str, where: Column, assignments: Mapping[st
     """Update the rows matching ``where`` and commit the new table version.
 
     The new version of each matching row goes through the table's row rules; passing
-    rows get the automatic fixes, failing rows keep their stored version and are
-    reported. Rows not matching are kept exactly, even when invalid. The whole
+    rows get the automatic fixes; failing rows keep their stored version, and their new
+    values go to the quarantine with the reason. Rows not matching are kept exactly, even when invalid. The whole
     rewrite is one projection over the table (no join), and it is written as a new
     version, so the version being read is never overwritten.
     Returns the failing rows (key columns and ``motivo``) and the counts.
@@ -142,6 +142,9 @@ def update_rows(store: Store, table: str, where: Column, assignments: Mapping[st
     reasons = {k: v for k, v in by_reason.items() if k is not None}
     if reasons and on_error == "raise":
         raise WriteRejected(table, reasons)
+    if reasons:
+        store.append(quarantine_table(table), judged.where(F.col("motivo").isNotNull())
+                     .select(*current.columns, "motivo", F.lit(table).alias("tabela")))
     store.replace(table, final)
     rejected = sum(reasons.values())
     return failures, WriteResult(table, changed - rejected, rejected, reasons)

@@ -38,11 +38,11 @@ from opinara.sources.tables import conform, load_tables
 
 def table_stream(spark: SparkSession, folder: str, table: str, pattern: str | None = None,
                  files_per_trigger: int = 1) -> DataFrame:
-    """New Parquet files of ``table`` landing in ``folder`` as a stream."""
+    """New Parquet files of ``table`` landing in ``folder`` as a stream: files named after the
+    table, and all files in folders named so."""
     return (spark.readStream.schema(SCHEMAS[table])
-            .option("pathGlobFilter", pattern or f"{table}*.parquet")
             .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(folder))
+            .parquet(f"{folder.rstrip('/')}/{pattern or f'{table}*.parquet'}"))
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
@@ -208,7 +208,9 @@ def append_answers_stream(answers: DataFrame, store: Store, parents: dict[str, D
     cols = SCHEMAS[ANSWER].fieldNames()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        stored = store.read(ANSWER).select("id_resposta").distinct().withColumn("_stored", F.lit(True))
+        # What an earlier attempt of this batch wrote is no duplicate of it.
+        stored = (store.read(ANSWER, exclude=f"b{batch_id}").select("id_resposta")
+                  .join(batch.select("id_resposta"), "id_resposta", "left_semi").distinct().withColumn("_stored", F.lit(True)))
         flagged = flag_orphans(batch, parent_references(ANSWER, parents)).join(stored, "id_resposta", "left")
         copy = F.row_number().over(Window.partitionBy("id_resposta").orderBy(F.lit(1)))
         reason = (F.when(F.col("_orphan"), "ORPHAN")

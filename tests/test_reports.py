@@ -146,3 +146,13 @@ def test_no_report_gathers_all_rows_in_one_partition(spark, sf_small):
         df.write.format("noop").mode("overwrite").save()
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "SinglePartition" not in plan, job.__name__
+
+
+def test_form_lists_only_whole_numbers(spark):
+    forms = ['{"ordem_perguntas": [1, 2], "qtd_perguntas_exibir": 3}', '{"ordem_perguntas": ["1", 2]}', '{"ordem_perguntas": [1, 2.7]}',
+             '{"ordem_perguntas": [1, true]}', '{"ordem_perguntas": []}', '{"ordem_perguntas": [1, 2], "qtd_perguntas_exibir": "3"}', "{", None]
+    t = tables(spark, avaliacao=[{"id_avaliacao": i, "modelo_avaliacao": f} for i, f in enumerate(forms)],
+               contem=[{"id_avaliacao": i, "id_pergunta": q} for i in range(len(forms)) for q in (1, 2)])
+    got = {r["id_avaliacao"]: (r["situacao"], r["qtd_exibir"]) for r in analytics.form_definition_check(t).collect()}
+    bad = ("INVALID_JSON", None)
+    assert got == {0: ("MATCH", 3), 1: bad, 2: bad, 3: bad, 4: ("MISMATCH", None), 5: ("MATCH", None), 6: bad, 7: bad}

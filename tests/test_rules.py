@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import analysis, frame, tables
-from opinara.functions import exact_mean
+from opinara.functions import exact_mean, mean_from_parts
 from opinara.operators.ids import assign_ids
 from opinara.operators.rules import column_limit_findings, judge_batch
 from opinara.plans import writes
@@ -101,6 +101,9 @@ def test_exact_mean_is_not_double_rounded(spark):
     rows = [(Decimal("0.4949"),)] + [(Decimal("0.4950"),)] * 9999
     df = spark.createDataFrame(rows, "score decimal(10,4)")
     assert df.agg(exact_mean("score", 2)).first()[0] == Decimal("0.49")
+    parts = df.repartition(4).groupBy(F.spark_partition_id().alias("p")).agg(F.sum("score").alias("s"), F.count("score").alias("n"))
+    merged = parts.groupBy((F.col("p") % 2).alias("p")).agg(F.sum("s").alias("s"), F.sum("n").alias("n")).agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+    assert merged.select(mean_from_parts("s", "n", 2)).first()[0] == Decimal("0.49")
     halves = spark.createDataFrame([(Decimal("0.1200"),), (Decimal("0.1300"),)], "score decimal(10,4)")
     assert halves.agg(exact_mean("score", 2)).first()[0] == Decimal("0.13")
     empty = spark.createDataFrame([(None,)], "score decimal(10,4)")

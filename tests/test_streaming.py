@@ -119,3 +119,11 @@ def test_export_stream_matches_batch_statuses(spark, sf_small, tmp_path):
     for path, row in streamed.items():
         assert (row["status"], row["linhas"]) == (batch[path]["status"], batch[path]["linhas"])
         assert row["linhas"] == row["aceitas"] + row["rejeitadas"]
+
+
+def test_table_stored_as_folder_streams_whole(spark, landing, tmp_path):
+    fa, _ = landing
+    fa.repartition(3).write.parquet(str(tmp_path / "tables" / "frases_analisadas.parquet"))
+    store = open_store(spark, str(tmp_path / "store"))
+    streams.model_usage_stream(streams.table_stream(spark, str(tmp_path / "tables"), "frases_analisadas"), store, str(tmp_path / "ck"))
+    assert _rows(store.read("uso_modelos")) == _rows(reports.model_usage(Tables(spark, frames={"frases_analisadas": fa})))
