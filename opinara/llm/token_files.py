@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import json
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -26,6 +27,7 @@ from opinara.llm.words import slices
 
 #: Ids after which a block is closed; a longer document has a block of its own.
 BLOCK_IDS = 1 << 20
+ENCODED_AT_ONCE = 1024
 #: Every how many ends the place of one is noted, from which a search starts.
 SAMPLE = 256
 
@@ -102,7 +104,9 @@ class WordEncoder:
         self.older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """Encode a few texts at a time: the tokenizer's own results are many times larger than ids."""
+        return [np.array(found.ids, "<u4").tobytes() for i in range(0, len(texts), ENCODED_AT_ONCE)
+                for found in self.tokenizer.encode_batch_fast(texts[i:i + ENCODED_AT_ONCE], add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
@@ -128,7 +132,9 @@ _WORD_ENDS = re.compile(r"(?<=\S) ").split
 
 @functools.lru_cache(maxsize=1)
 def _encoder(tokenizer_file: str) -> WordEncoder:
-    """One encoder per Python worker, so that its words outlive a task."""
+    """One encoder per Python worker, so that its words outlive a task. Tasks already use all
+    cores; threads of their own would only take memory."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(tokenizer_file)
 
 
