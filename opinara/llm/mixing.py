@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opinara.llm.labelled import sample_per_label, with_texts
@@ -81,12 +81,13 @@ def fit_domains(documents: DataFrame, labels: DataFrame, per_domain: int = 200)
     return DomainModel(domains, np.log(table / table.sum(axis=0)))
 
 
-def with_memberships(documents: DataFrame, model: DomainModel, domain: str) -> DataFrame:
-    """Add ``n_words`` and ``shares``, the document's share in each of the model's domains.
+def with_memberships(documents: DataFrame, model: DomainModel, domain: str, plan: RatePlan | None = None) -> DataFrame:
+    """Add ``n_words`` and ``shares``, the document's share in each of the model's domains, or with
+    a plan ``rate`` in place of the shares.
 
     ``domain`` names the column with a document's own domain, which may be null.
     """
-    kept = [f for f in documents.schema.fields if f.name not in ("n_words", "shares")]
+    kept = [f for f in documents.schema.fields if f.name not in ("n_words", "shares" if plan is None else "rate")]
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,11 +95,15 @@ def with_memberships(documents: DataFrame, model: DomainModel, domain: str) -> D
         for batch in batches:
             for part in slices(batch):
                 counts, shares = shared.value.memberships(part.column("text"), part.column(domain))
-                rows = pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1) * width, pa.int32()), pa.array(shares.ravel()))
-                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), pa.array(counts, pa.int64()), rows],
-                                                 [*(f.name for f in kept), "n_words", "shares"])
+                if plan is None:
+                    added = pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1) * width, pa.int32()), pa.array(shares.ravel()))
+                else:
+                    added = pa.array(plan.rates(shares)[0])
+                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), pa.array(counts, pa.int64()), added],
+                                                 [*(f.name for f in kept), "n_words", name])
 
-    return documents.mapInArrow(measure, row_type(kept, "n_words long, shares array<double>"))
+    name, kind = ("shares", "array<double>") if plan is None else ("rate", "double")
+    return documents.mapInArrow(measure, row_type(kept, f"n_words long, {name} {kind}"))
 
 
 @dataclass(frozen=True)
@@ -177,8 +182,12 @@ def with_rates(members: DataFrame, plan: RatePlan) -> DataFrame:
             rates = plan.rates(_shares(batch))[0] if batch.num_rows else np.zeros(0)
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), pa.array(rates)], [*(f.name for f in kept), "rate"])
 
+    return members.mapInArrow(rate, row_type(kept, "rate double")).withColumn("copies", _copies())
+
+
+def _copies() -> Column:
     chance = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 20)) / (1 << 20)
-    return members.mapInArrow(rate, row_type(kept, "rate double")).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    return F.floor(F.col("rate") + chance).cast("int")
 
 
 def mixing_rates(documents: DataFrame, domain: str, power: float = 0.7) -> DataFrame:
@@ -214,5 +223,5 @@ def repeat_to_mix(documents: DataFrame, domain: str, power: float = 0.7) -> Data
     targets = flattened_targets(present, power)
     room = max((present[name] / n for name, n in targets.items()), default=1.0)
     plan = fit_rates(members, model.domains, {name: n * room for name, n in targets.items()}, least=1.0)
-    return (with_rates(with_memberships(packed, model, "domain"), plan)
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1))))).select("document.*"))
+    return (with_memberships(packed, model, "domain", plan)
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest(_copies(), F.lit(1))))).select("document.*"))

@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from opinara.llm.words import slices
 
 #: Ids after which a block is closed; a longer document has a block of its own.
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 18
 ENCODED_AT_ONCE = 1024
 #: Every how many ends the place of one is noted, from which a search starts.
 SAMPLE = 256
@@ -93,7 +93,7 @@ class WordEncoder:
     encode whole texts. Of the words not met lately, at most ``room`` are kept.
     """
 
-    def __init__(self, tokenizer_file: str, room: int = 200_000):
+    def __init__(self, tokenizer_file: str, room: int = 100_000):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         settings = json.loads(self.tokenizer.to_str())
         split = settings["pre_tokenizer"] or {}
