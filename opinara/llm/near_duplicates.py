@@ -13,9 +13,10 @@ Under one fixed order of all shingles, two such sets must share a shingle among
 A shingle that very many documents hold would pair all of them. Shingles seen to repeat are
 therefore last in the order, which keeps shared passages out of prefixes. What is still
 frequent belongs to large groups of near copies. These are first linked to one pivot per
-shingle; only pairs that are still in different components are then compared, so a group of
-k near copies costs about k comparisons rather than k * k, and no link between components
-is lost.
+shingle, the copy that looks least edited; only pairs that are still in different components
+are then compared, so a group of k near copies costs about k comparisons rather than k * k,
+and no link between components is lost. Such a pair may share many shingles; it is compared
+where it meets first.
 """
 
 from __future__ import annotations
@@ -52,8 +53,9 @@ def _set_key(tokens: np.ndarray) -> np.uint64:
 def frequent_shingles(docs: DataFrame, size: int, least: int = 32) -> np.ndarray:
     """Hashes of shingles that repeat across documents, the most frequent ones at most.
 
-    Only shingles that repeat within one batch of rows are counted. The list sets the order
-    in which shingles are compared; any list gives the same links.
+    Only shingles that repeat within one batch of rows are counted, and a task per core reads
+    the rows, so that small files make no small batches. The list sets the order in which
+    shingles are compared; any list gives the same links.
     """
     def repeated(batches):
         for batch in batches:
@@ -61,7 +63,8 @@ def frequent_shingles(docs: DataFrame, size: int, least: int = 32) -> np.ndarray
             tokens, n = np.unique(np.concatenate([*sets, np.zeros(0, U64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(tokens[n > 1].view(np.int64)), pa.array(n[n > 1])], ["t", "n"])
 
-    counted = (docs.select("text").mapInArrow(repeated, "t long, n long")
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    counted = (docs.select("text").coalesce(cores).mapInArrow(repeated, "t long, n long")
                .groupBy("t").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
                .orderBy(F.desc("n"), "t").limit(MAX_FREQUENT))
     return np.sort(counted.select("t").toArrow().column("t").to_numpy().view(U64))
@@ -73,8 +76,8 @@ def _least_overlap(threshold: Fraction):
 
 
 def shingle_prefixes(docs: DataFrame, size: int, threshold: Fraction, frequent: np.ndarray) -> DataFrame:
-    """Per document: ref (of its id and text), n (set size), cls (key of the set), grp (key of
-    size and prefix) and the prefix itself."""
+    """Per document: ref (of its id and text), n (set size), seen (thousandths of the set that are
+    frequent), cls (key of the set), grp (key of size and prefix) and the prefix itself."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
     up, down = threshold.numerator, threshold.denominator
 
@@ -82,23 +85,24 @@ def shingle_prefixes(docs: DataFrame, size: int, threshold: Fraction, frequent:
         last = shared.value if len(shared.value) else np.zeros(1, U64)
         for batch in batches:
             for part, sets in _shingle_sets(batch, size):
-                cls, grp, heads = [], [], []
+                seen, cls, grp, heads = [], [], [], []
                 for tokens in sets:
                     common = last[np.minimum(np.searchsorted(last, tokens), len(last) - 1)] == tokens
                     length = len(tokens) + (-up * len(tokens) // down) + 1 if len(tokens) else 0
                     head = np.concatenate((tokens[~common], tokens[common]))[:length]
                     heads.append(head)
+                    seen.append(1000 * int(common.sum()) // max(len(tokens), 1))
                     cls.append(_set_key(tokens))
                     grp.append(_set_key(np.append(head, U64(len(tokens)))))
                 ends = np.cumsum([0, *map(len, heads)], dtype=np.int32)
                 flat = np.concatenate([*heads, np.zeros(0, U64)]).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("ref"), pa.array([len(s) for s in sets], pa.int64()),
+                    [part.column("doc_id"), part.column("ref"), pa.array([len(s) for s in sets], pa.int64()), pa.array(seen, pa.int32()),
                      pa.array(np.array(cls, U64).view(np.int64)), pa.array(np.array(grp, U64).view(np.int64)),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                    ["doc_id", "ref", "n", "cls", "grp", "prefix"])
+                    ["doc_id", "ref", "n", "seen", "cls", "grp", "prefix"])
 
-    return docs.mapInArrow(prefixes, "doc_id long, ref long, n long, cls long, grp long, prefix array<long>")
+    return docs.mapInArrow(prefixes, "doc_id long, ref long, n long, seen int, cls long, grp long, prefix array<long>")
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
@@ -151,19 +155,21 @@ def near_duplicate_components(documents: DataFrame, size: int = 5, threshold: Fr
 
     rows = stored(shingle_prefixes(docs, size, threshold, frequent_shingles(docs, size)), "shingle-prefixes")
     classes = stored(rows.where("n > 0").groupBy("cls").agg(
-        F.min("ref").alias("ref"), F.min("n").alias("n"), F.min("grp").alias("grp"), F.min("doc_id").alias("doc_id")),
+        F.min("ref").alias("ref"), F.min("n").alias("n"), F.min("seen").alias("seen"), F.min("grp").alias("grp"), F.min("doc_id").alias("doc_id")),
         "shingle-classes")
     groups = classes.groupBy("grp").agg(F.min("ref").alias("ref"), F.min("cls").alias("head"), F.min("n").alias("n"),
-                                        F.count("*").alias("members"))
+                                        F.max("seen").alias("seen"), F.count("*").alias("members"))
 
     # Prefix shingles that at least two classes share, with their groups.
-    entries = (rows.join(groups.select("ref", "grp", "members"), ["ref", "grp"])
-               .select("grp", "members", F.explode("prefix").alias("t")))
-    met = (entries.groupBy("t").agg(F.sum("members").alias("m"), F.min("grp").alias("pivot")).where("m > 1")
-           .select("t", "pivot"))
-    lists = stored(entries.join(met, "t").select("t", "grp", "pivot"), "shingle-lists")
-    shared = stored(lists.groupBy("grp").agg(F.collect_set("t").alias("ts")).join(groups, "grp")
-                    .select("grp", "head", "n", "ts"), "shared-prefixes")
+    entries = (rows.drop("n", "seen").join(groups.select("ref", "grp", "seen", "members"), ["ref", "grp"])
+               .select("grp", "seen", "members", F.posexplode("prefix").alias("at", "t")))
+    met = (entries.groupBy("t").agg(F.sum("members").alias("m"), F.max(F.struct("seen", "grp")).alias("pivot")).where("m > 1")
+           .select("t", F.col("pivot.grp").alias("pivot")))
+    lists = stored(entries.join(met, "t").select("t", "grp", "at", "pivot"), "shingle-lists")
+    shared = stored(lists.groupBy("grp").agg(F.sort_array(F.collect_list(F.struct("at", "t"))).alias("places")).join(groups, "grp")
+                    .select("grp", "head", "n", F.col("places.t").alias("ts"), F.col("places.at").alias("ats")), "shared-prefixes")
+
+    least = _least_overlap(threshold)
 
     def possible(pairs: DataFrame) -> DataFrame:
         """Pairs of groups (g1, g2) whose prefixes leave room for enough overlap."""
@@ -172,7 +178,7 @@ def near_duplicate_components(documents: DataFrame, size: int = 5, threshold: Fr
         beyond = f"ceil({threshold.numerator} * greatest(n1, n2) / {threshold.denominator}) - 1"
         return (pairs.join(one, "g1").join(two, "g2")
                 .where(f"{threshold.denominator} * least(n1, n2) >= {threshold.numerator} * greatest(n1, n2)")
-                .where(f"g1 = g2 OR size(array_intersect(ts1, ts2)) + {beyond} >= {_least_overlap(threshold)}"))
+                .where(f"g1 = g2 OR size(array_intersect(ts1, ts2)) + {beyond} >= {least}"))
 
     # First each group against the pivots of its shingles, and members against their group's head.
     to_pivot = possible(lists.where("grp <> pivot").select(F.col("grp").alias("g1"), F.col("pivot").alias("g2")).distinct())
@@ -186,16 +192,23 @@ def near_duplicate_components(documents: DataFrame, size: int = 5, threshold: Fr
     placed = (classes.select("cls", "grp", "n").join(labels, F.col("cls") == F.col("node"), "left")
               .select("cls", "grp", "n", F.coalesce("component", "cls").alias("c")))
     cells = stored(placed, "shingle-cells")
-    here = lists.select("t", "grp").join(cells.select("grp", "c", "n").distinct(), "grp")
+    here = (shared.select("grp", "ts", "ats").join(cells.select("grp", "c", "n").distinct(), "grp")
+            .select("grp", "c", "n", "ts", F.posexplode(F.arrays_zip("ts", "ats")).alias("i", "place"))
+            .select("grp", "c", "n", F.col("place.ts").alias("t"), (F.col("n") - F.col("place.ats")).alias("left"),
+                    F.get("ts", F.col("i") - 1).alias("before"), F.get("ts", F.col("i") - 2).alias("earlier")))
     homes = (here.groupBy("t", "c").agg(F.count("*").alias("k")).groupBy("t")
-             .agg(F.max_by("c", F.struct("k", "c")).alias("home"), F.count("*").alias("cs")).where("cs > 1"))
-    mixed = here.join(homes, "t").select("t", "grp", "c", "n", "home")
-    strays = mixed.where("c <> home").select("t", F.col("grp").alias("g1"), F.col("c").alias("c1"), F.col("n").alias("m1"))
-    others = mixed.select("t", F.col("grp").alias("g2"), F.col("c").alias("c2"), F.col("n").alias("m2"), (F.col("c") == F.col("home")).alias("at_home"))
-    apart = (strays.join(others, "t")
-             .where("c1 <> c2 AND (at_home OR c1 < c2)")
-             .where(f"{threshold.denominator} * least(m1, m2) >= {threshold.numerator} * greatest(m1, m2)")
-             .select("g1", "c1", "g2", "c2").distinct())
+             .agg(F.max_by("c", F.struct("k", "c")).alias("home"), F.count("*").alias("cs")).where("cs > 1").select("t", "home"))
+    strays = here.join(homes, "t").where("c <> home").select(
+        "t", "home", *(F.col(old).alias(f"{old}1") for old in ("grp", "c", "n", "left", "before", "earlier")))
+    others = here.select("t", *(F.col(old).alias(f"{old}2") for old in ("grp", "c", "n", "left", "before", "earlier")))
+    # A pair that shares one of the last two shingles has met there. Where it meets first, it shares
+    # no more than what is left of either set.
+    apart = (strays.alias("s").join(others.alias("o"), F.expr(f"""
+                 s.t = o.t AND c1 <> c2 AND (c2 = home OR c1 < c2)
+                 AND {threshold.denominator} * least(n1, n2) >= {threshold.numerator} * greatest(n1, n2)
+                 AND (grp1 = grp2 OR least(left1, left2) >= {least})
+                 AND NOT coalesce(before1 IN (before2, earlier2) OR earlier1 IN (before2, earlier2), false)"""))
+             .select(F.col("grp1").alias("g1"), "c1", F.col("grp2").alias("g2"), "c2").distinct())
     members = cells.select("cls", "grp", "c")
     rest = (possible(apart).select("g1", "c1", "g2", "c2")
             .join(members.toDF("a", "g1", "c1"), ["g1", "c1"]).join(members.toDF("b", "g2", "c2"), ["g2", "c2"]).select("a", "b"))
