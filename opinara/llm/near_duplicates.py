@@ -36,6 +36,8 @@ from opinara.operators.components import link_components
 
 #: Longest list of frequent shingles that tasks receive (8 bytes each).
 MAX_FREQUENT = 1 << 20
+#: Shingles that a task counts together (8 bytes each).
+COUNTED_AT_ONCE = 1 << 21
 
 
 def _shingle_sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -53,15 +55,25 @@ def _set_key(tokens: np.ndarray) -> np.uint64:
 def frequent_shingles(docs: DataFrame, size: int, least: int = 32) -> np.ndarray:
     """Hashes of shingles that repeat across documents, the most frequent ones at most.
 
-    Only shingles that repeat within one batch of rows are counted, and a task per core reads
-    the rows, so that small files make no small batches. The list sets the order in which
-    shingles are compared; any list gives the same links.
+    Only shingles that repeat among ``COUNTED_AT_ONCE`` consecutive ones are counted, and a task
+    per core reads the rows, so that small files do not cut these runs short. The list sets the
+    order in which shingles are compared; any list gives the same links.
     """
+    def count(sets):
+        tokens, n = np.unique(np.concatenate(sets), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(tokens[n > 1].view(np.int64)), pa.array(n[n > 1])], ["t", "n"])
+
     def repeated(batches):
+        waiting, total = [], 0
         for batch in batches:
-            sets = [s for _, part in _shingle_sets(batch, size) for s in part]
-            tokens, n = np.unique(np.concatenate([*sets, np.zeros(0, U64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(tokens[n > 1].view(np.int64)), pa.array(n[n > 1])], ["t", "n"])
+            for _, sets in _shingle_sets(batch, size):
+                waiting += sets
+                total += sum(map(len, sets))
+                if total >= COUNTED_AT_ONCE:
+                    yield count(waiting)
+                    waiting, total = [], 0
+        if waiting:
+            yield count(waiting)
 
     cores = docs.sparkSession.sparkContext.defaultParallelism
     counted = (docs.select("text").coalesce(cores).mapInArrow(repeated, "t long, n long")
