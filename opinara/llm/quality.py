@@ -81,13 +81,14 @@ def _train_dictionary(samples: list[bytes]) -> bytes:
         return b"".join(samples)[-DICTIONARY_BYTES:] or b"\n" * 8
 
 
-def fit_curve(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Slope and intercept of a logistic curve through labels y at x, by Newton's method."""
+def fit_curve(x: np.ndarray, y: np.ndarray, counts: np.ndarray, steps: int = 50) -> tuple[float, float]:
+    """Slope and intercept of a logistic curve through labels y at x, each counting ``counts``
+    times, by Newton's method."""
     design, weights = np.column_stack((x, np.ones(len(x)))), np.zeros(2)
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-        gradient = design.T @ (p - y) + 1e-3 * weights
-        curvature = (design * (p * (1 - p))[:, None]).T @ design + np.diag([1e-3, 1e-3])
+        gradient = design.T @ (counts * (p - y)) + 1e-3 * weights
+        curvature = (design * (counts * p * (1 - p))[:, None]).T @ design + np.diag([1e-3, 1e-3])
         weights = weights - np.clip(np.linalg.solve(curvature, gradient), -20, 20)
     return float(weights[0]), float(weights[1])
 
@@ -97,8 +98,12 @@ def fit_quality(documents: DataFrame, labels: DataFrame, per_label: int = 4000,
 
     At most ``per_label`` documents of each label are used: odd ones for the dictionaries,
     with up to ``chunks_per_text`` chunks from all over each text, even ones, whole, for the
-    curve. Without labelled text of both kinds every score is the share of good labels.
+    curve. There each counts for as many labelled documents as it stands for, so that scores
+    follow the true share of good text however large the table is. Without labelled text of
+    both kinds every score is the share of good labels.
     """
+    known = labels.select("doc_id", F.col("label").cast("int").alias("label")).dropna().distinct()
+    labelled = {0: 0, 1: 0} | {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
     sample = with_texts(documents, sample_per_label(labels, per_label)).where("text IS NOT NULL")
 
     def pieces(batches):
@@ -119,9 +124,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame, per_label: int = 4000,
     measured = _differences(sample.where("place % 2 = 0").select("label", "text"), model).toPandas()
     y = measured["label"].to_numpy(float)
     if len(set(y)) < 2:
-        share = (len(by_label[1]) + 1) / (len(by_label[0]) + len(by_label[1]) + 2)
+        share = (labelled[1] + 1) / (labelled[0] + labelled[1] + 2)
         return CompressionModel(bad, good, 0.0, float(np.log(share / (1 - share))))
-    return CompressionModel(bad, good, *fit_curve(measured["difference"].to_numpy(float), y))
+    counts = np.where(y == 1, *(max(labelled[label] / per_label, 1.0) for label in (1, 0)))
+    return CompressionModel(bad, good, *fit_curve(measured["difference"].to_numpy(float), y, counts))
 
 
 def score_quality(documents: DataFrame, model: CompressionModel) -> DataFrame:

@@ -37,6 +37,15 @@ def test_quality(spark):
     assert score_quality(docs, fit_quality(docs, labels.limit(0))).count() == docs.count()
 
 
+def test_quality_keeps_the_share_of_good_text_when_sampling(spark):
+    """Texts of both labels are alike, so scores of new ones are near the share of good ones, sampled or not."""
+    rng = random.Random(5)
+    docs, labels, _ = split(spark, [(i, words(rng, "aeioustrnl"), int(i % 10 > 0)) for i in range(1200)])
+    for per_label in (4000, 60):
+        scores = [r["score"] for r in score_quality(docs, fit_quality(docs, labels, per_label)).where("doc_id < 9000 AND doc_id % 4 = 0").collect()]
+        assert abs(sum(scores) / len(scores) - labels.agg(F.avg("label")).first()[0]) < 0.06, per_label
+
+
 def test_toxicity(spark):
     rng = random.Random(2)
     rows = [(i, words(rng, "aeioustrnl") + (" you " + rng.choice(["grumbick", "snorvel", "plugwort"]) if i % 4 == 1 or i % 16 == 0 else " you "),
