@@ -19,9 +19,15 @@ from opinara.llm.stages import row_type
 from opinara.llm.words import SPACED, U64, find_words, mix, slices, window_hashes
 
 CHUNK_BYTES = 4096
-#: Text bytes from which a band holds, and the least and most compressed share of them.
-BANDS = ((0, 0.0, 9.0), (256, 0.35, 0.95), (1024, 0.30, 0.72), (4096, 0.25, 0.65))
-#: Share of chunks outside the band of their size that a text may have.
+#: Text bytes from which a band holds, and the least and most compressed share of them. The most
+#: is a little above what ordinary prose reaches; under 128 bytes that is what noise takes, too.
+BANDS = ((0, 0.0, 1.25), (128, 0.0, 0.95), (192, 0.0, 0.86), (256, 0.35, 0.84), (384, 0.35, 0.78), (512, 0.35, 0.73),
+         (768, 0.35, 0.68), (1024, 0.30, 0.65), (1536, 0.30, 0.61), (2048, 0.30, 0.58), (4096, 0.25, 0.56))
+#: Random text of 16 letters or more takes half its size or more, as short prose does. From there
+#: on, by text bytes: the most that may stay open about a character when the one before is known.
+RANDOM_SHARE = 0.5
+MOST_OPEN = ((512, 0.735), (768, 0.78), (1024, 0.80), (2048, 0.84), (4096, 0.90))
+#: Share of chunks outside the band of their size, or of random letters, that a text may have.
 MAX_BAD_CHUNKS = 0.25
 
 _LINES = np.arange(256) != 0x0A
@@ -69,13 +75,32 @@ def in_band(size: int, packed: int) -> bool:
     return low * size <= packed <= high * size
 
 
+def _entropy(counts: np.ndarray) -> float:
+    shares = counts[counts > 0] / counts.sum()
+    return float(-(shares * np.log2(shares)).sum())
+
+
+def random_letters(text: bytes, packed: int) -> bool:
+    """Whether the characters of a text that compresses to ``packed`` follow each other at random.
+
+    In words a character tells much about the next one, in random letters or digits nothing.
+    """
+    most = next((most for least, most in reversed(MOST_OPEN) if len(text) >= least), None)
+    if most is None or packed < RANDOM_SHARE * len(text):
+        return False
+    data = np.frombuffer(text, np.uint8).astype(np.int64)
+    single = _entropy(np.bincount(data))
+    return _entropy(np.bincount(data[:-1] * 256 + data[1:])) - single > most * single
+
+
 def compression_measures(text: bytes, compress) -> tuple[float, float]:
-    """A text's compressed share, and the share of its chunks outside the band; a last chunk
-    under half the size counts with the one before."""
+    """A text's compressed share, and the share of its chunks outside the band or of random
+    letters; a last chunk under half the size counts with the one before."""
     whole = len(compress(text)) / max(len(text), 1)
     count = max(1, round(len(text) / CHUNK_BYTES))
     parts = [text[i * CHUNK_BYTES:(i + 1) * CHUNK_BYTES if i + 1 < count else None] for i in range(count)]
-    return whole, sum(not in_band(len(p), len(compress(p))) for p in parts) / count
+    sizes = [len(compress(p)) for p in parts]
+    return whole, sum(not in_band(len(p), n) or random_letters(p, n) for p, n in zip(parts, sizes, strict=True)) / count
 
 
 def measure_texts(documents: DataFrame) -> DataFrame:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import argparse
+import inspect
 import os
 import random
 import re
+import statistics
+import textwrap
 import zlib
 
 import numpy as np
@@ -94,6 +98,22 @@ def test_compression_rejects_garbled_text(spark):
     assert kept == {0: True, 1: False, 2: False}
 
 
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "0123456789abcdef"])
+def test_compression_rejects_random_letters(spark, letters):
+    """The garbled texts are made up for the test."""
+    rng = random.Random(10)
+    texts = [" ".join("".join(rng.choices(letters, k=rng.randrange(2, 10))) for _ in range(n)) for n in (200, 1000, 20000)]
+    short = "".join(rng.choices("".join(map(chr, range(33, 127))), k=200))
+    texts.append(" ".join(short[i:i + 8] for i in range(0, 200, 8)))
+    assert not any(r["kept"] or r["base_failed"] for r in compression_rules(table(spark, texts)).collect())
+
+
+def test_compression_keeps_prose(spark):
+    text = " ".join(inspect.cleandoc(m.__doc__) for m in (argparse, random, re, statistics, textwrap.TextWrapper, zlib.compressobj))
+    texts = [text[:n] for n in (180, 300, 600, 1300, 2500, 5000)]
+    assert all(r["kept"] for r in compression_rules(table(spark, texts)).collect())
+
+
 def test_licences(spark):
     rng = random.Random(8)
     phrases = list(PHRASES)
