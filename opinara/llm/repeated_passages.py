@@ -1,14 +1,13 @@
-"""Passages that stand in several documents, found by hashing lines and pieces of lines.
+"""Passages that stand in several documents, found by hashing stretches of 20 words or a few more.
 
-Lines are the units. A passage can be pasted into the middle of a line, so lines are also cut
-after every word whose hash is a multiple of ``CUT_EVERY``: a passage is cut at the same words
-wherever it stands. Units are compared without regard to case and white space.
+A passage can be pasted into the middle of a text, so stretches begin and end only at line ends
+and after words whose hash is a multiple of ``CUT_EVERY``: a passage has the same stretches
+wherever it stands. They are compared without regard to case and white space.
 
-Over all documents each unit belongs to the document with the smallest id that holds it.
-Elsewhere, and where it returns within its document, it is a repeat. Runs of adjacent repeats
-with enough words are passages to remove; shorter ones are phrases and notices that ordinary
-texts share. A passage may take along a neighbouring word or two that other documents also have
-as a unit.
+Over all documents each stretch belongs to the document with the smallest id that holds it.
+Elsewhere, and where it returns within its document, it is a repeat. Overlapping repeats make up
+a passage to remove. Every part of it thus stands in one piece in an earlier text; phrases that
+other texts hold one by one are no repeat, however many follow each other.
 """
 
 from __future__ import annotations
@@ -20,37 +19,48 @@ from pyspark.sql import functions as F
 
 from opinara.llm.filters import key_filter, may_contain
 from opinara.llm.stages import stored
-from opinara.llm.words import SPACED, U64, find_words, mix, slices, text_bytes
+from opinara.llm.words import SPACED, U64, find_words, mix, run_hashes, slices, text_bytes
 
 CUT_EVERY = 4
 LEAST_WORDS = 20
 
 
-def _units(texts: pa.Array) -> dict[str, np.ndarray]:
-    """Units of all texts in order: text, key, place in the text, words, and first and last character."""
+def _stretches(texts: pa.Array, least_words: int) -> dict[str, np.ndarray]:
+    """Stretches of all texts in order: text, key, first word and end, first character and end, and
+    whether the text holds an equal one before.
+
+    From each cut, one runs to the first cut that makes it long enough; to each cut, one runs
+    from the last such cut. So they cover a passage from its first cut to its last.
+    """
     words = find_words(texts, SPACED)
     if not len(words.hash):
-        return dict.fromkeys(("owner", "key", "nth", "words", "start", "end"), np.zeros(0, np.int64)) | {"again": np.zeros(0, bool)}
+        return dict.fromkeys(("owner", "key", "at", "to", "start", "end"), np.zeros(0, np.int64)) | {"again": np.zeros(0, bool)}
     data, offsets = text_bytes(texts)
     newlines = np.concatenate(([0], np.cumsum(data == 0x0A)))
     owner = words.owner()
     opens = np.ones(len(words.hash), bool)
     opens[1:] = ((words.hash[:-1] % U64(CUT_EVERY) == 0) | (newlines[words.start[1:]] > newlines[words.start[:-1]])
                  | (owner[1:] != owner[:-1]))
-    first = np.flatnonzero(opens)
-    ends = np.append(first[1:], len(words.hash))
-    with np.errstate(over="ignore"):
-        place = (np.arange(len(words.hash)) - np.repeat(first, ends - first)).astype(U64)
-        keys = mix(np.add.reduceat(mix(words.hash + place * U64(0x9E3779B97F4A7C15)), first))
-    unit_owner = owner[first]
-    _, earliest = np.unique(mix(keys ^ mix(unit_owner.astype(U64) + U64(1))), return_index=True)
-    again = np.ones(len(first), bool)
+    begins = np.flatnonzero(opens)
+    ends = np.append(begins[1:], len(words.hash))
+    forward = np.searchsorted(ends, begins + least_words)
+    back = np.searchsorted(begins, ends - least_words, "right") - 1
+    each = np.arange(len(begins))
+    pairs = np.concatenate((np.stack((each, forward)), np.stack((back, each))), axis=1)
+    pairs = pairs[:, (pairs[0] >= 0) & (pairs[1] < len(begins))]
+    codes = np.unique(pairs[0] * len(begins) + pairs[1])
+    at, to = begins[codes // len(begins)], ends[codes % len(begins)]
+    within = owner[at] == owner[to - 1]
+    at, to = at[within], to[within]
+    of = owner[at]
+    keys = run_hashes(words, at, to)
+    _, earliest = np.unique(mix(keys ^ mix(of.astype(U64) + U64(1))), return_index=True)
+    again = np.ones(len(keys), bool)
     again[earliest] = False
     characters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
-    base = characters[offsets[unit_owner]]
-    return {"owner": unit_owner, "key": keys.view(np.int64), "nth": np.arange(len(first)) - np.searchsorted(unit_owner, unit_owner),
-            "words": ends - first, "start": characters[words.start[first]] - base, "end": characters[words.end[ends - 1]] - base,
-            "again": again}
+    base = characters[offsets[of]]
+    return {"owner": of, "key": keys.view(np.int64), "at": at - words.first[of], "to": to - words.first[of],
+            "start": characters[words.start[at]] - base, "end": characters[words.end[to - 1]] - base, "again": again}
 
 
 def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -58,7 +68,7 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
 
     Returns one row per passage: ``doc_id``, ``start`` and ``end`` (characters of the original
     text, from 0), ``n_words`` and ``first_doc_id``, the smallest id among the documents that
-    hold its longest unit (the document itself for a repeat within it). Documents
+    hold its longest stretch (the document itself for a repeat within it). Documents
     without repeats have no rows; null and empty texts have none. Rows without a ``doc_id``
     rank last. Repeated rows rank equal, keep the same text and are reported once.
     """
@@ -67,37 +77,38 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
     def count(batches):
         for batch in batches:
             for part in slices(batch):
-                units = _units(part.column("text"))
-                new = ~units["again"]
+                found = _stretches(part.column("text"), least_words)
+                new = ~found["again"]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(units["key"][new]), part.column("rank").take(pa.array(units["owner"][new]))], ["key", "rank"])
+                    [pa.array(found["key"][new]), part.column("rank").take(pa.array(found["owner"][new]))], ["key", "rank"])
 
     owners = stored(ranked.mapInArrow(count, "key long, rank long").groupBy("key")
                     .agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
-                    .where("first < last").select("key", "first"), "repeated-units")
+                    .where("first < last").select("key", "first"), "repeated-stretches")
     shared = documents.sparkSession.sparkContext.broadcast(key_filter(owners, "key"))
 
     def locate(batches):
         for batch in batches:
             for part in slices(batch):
-                units = _units(part.column("text"))
-                keep = units["again"] | may_contain(shared.value, units["key"])
-                at = pa.array(units["owner"][keep])
+                found = _stretches(part.column("text"), least_words)
+                keep = found["again"] | may_contain(shared.value, found["key"])
+                at = pa.array(found["owner"][keep])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("rank").take(at), part.column("ref").take(at),
-                     *(pa.array(units[k][keep]) for k in ("key", "nth", "words", "start", "end", "again"))],
-                    ["rank", "ref", "key", "nth", "words", "start", "end", "again"])
+                     *(pa.array(found[k][keep]) for k in ("key", "at", "to", "start", "end", "again"))],
+                    ["rank", "ref", "key", "at", "to", "start", "end", "again"])
 
     found = ranked.withColumn("ref", F.xxhash64("rank", "text")).mapInArrow(
-        locate, "rank long, ref long, key long, nth long, words long, start long, end long, again boolean")
+        locate, "rank long, ref long, key long, at long, to long, start long, end long, again boolean")
     repeats = (found.join(owners, "key", "left").where("again OR first < rank")
-               .select("rank", "ref", "nth", "words", "start", "end", F.coalesce("first", "rank").alias("first")))
+               .select("rank", "ref", "at", "to", "start", "end", F.coalesce("first", "rank").alias("first")))
     # One shuffle brings a document's repeats together for all three steps that follow.
-    once = repeats.repartition("ref").dropDuplicates(["ref", "nth"])
-    run = F.col("nth") - F.row_number().over(Window.partitionBy("ref").orderBy("nth"))
-    return (once.withColumn("run", run).groupBy("ref", "run")
-            .agg(F.min("rank").alias("rank"), F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"), F.max_by("first", F.struct("words", -F.col("first"))).alias("first"))
-            .where(F.col("n_words") >= least_words)
+    order = Window.partitionBy("ref").orderBy("at", "to")
+    before = F.max("to").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = repeats.withColumn("opens", F.coalesce(F.col("at") >= before, F.lit(True)).cast("int"))
+    return (opened.withColumn("run", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0))).groupBy("ref", "run")
+            .agg(F.min("rank").alias("rank"), F.min("start").alias("start"), F.max("end").alias("end"), (F.max("to") - F.min("at")).alias("n_words"),
+                 F.max_by("first", F.struct(F.col("to") - F.col("at"), -F.col("first"))).alias("first"))
             .select(*(F.when(F.col(c) < (1 << 63) - 1, F.col(c)).alias(name) for c, name in (("rank", "doc_id"),)),
                     "start", "end", "n_words", F.when(F.col("first") < (1 << 63) - 1, F.col("first")).alias("first_doc_id")))
 

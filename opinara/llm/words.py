@@ -152,6 +152,14 @@ def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return out, first
 
 
+def run_hashes(words: Words, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of words ``first[i]:end[i]``, which may differ in length."""
+    n = len(words.hash) + 1
+    with np.errstate(over="ignore"):
+        sums = np.concatenate((np.zeros(1, U64), np.cumsum(words.hash * _powers(_BASE, n)[:-1], dtype=U64)))
+        return mix((sums[end] - sums[first]) * _powers(pow(_BASE, -1, 1 << 64), n)[first] + (end - first).astype(U64))
+
+
 def slices(batch: pa.RecordBatch, column: str = "text", step_bytes: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
     """Runs of rows with about ``step_bytes`` of text each; a longer text stands alone."""
     if not batch.num_rows:

@@ -165,6 +165,17 @@ def test_repeated_passages(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_phrases_of_several_texts_are_no_passage(spark):
+    rng = random.Random(11)
+    phrases = [invented(rng, 12, 10**5).replace("\n", " ") for _ in range(12)]
+    passage = invented(rng, 40, 10**5).replace("\n", " ")
+    texts = [f"{invented(rng, 9, 10**5)}\n{phrase}\n{invented(rng, 9, 10**5)}" for phrase in phrases]
+    texts += [passage, "\n".join(phrases), "\n".join([*phrases[:6], passage, *phrases[6:]])]
+    found = {r["doc_id"]: (r["start"], r["end"], r["first_doc_id"]) for r in repeated_passages(table(spark, texts)).where("first_doc_id = 12 OR doc_id = 13").collect()}
+    start = texts[14].index(passage)
+    assert found == {14: (start, start + len(passage), 12)}
+
+
 @pytest.mark.parametrize("steps", [[], [0], [5], [0, 0, 0], [1] * 1000, [1, 10**6, 0, 3] * 300])
 def test_boundaries(steps):
     values = np.cumsum(np.array(steps, np.int64))
