@@ -1,7 +1,6 @@
 """The corpus operators applied to the whole tables of one folder, with production parameters.
 
-Every job is a function of ``(spark, tables_dir)``. All but :func:`repeated_passages_job`, which
-returns one row per passage, return one row per document.
+Every job is a function of ``(spark, tables_dir)`` and returns one row per document.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from opinara.llm.licences import scan_licences
 from opinara.llm.mixing import mixing_rates
 from opinara.llm.near_duplicates import near_duplicate_components
 from opinara.llm.quality import fit_quality, score_quality
-from opinara.llm.repeated_passages import repeated_passages
+from opinara.llm.repeated_passages import remove_passages, repeated_passages
 from opinara.llm.token_files import token_documents, write_tokens
 from opinara.llm.toxicity import fit_toxicity, score_toxicity
 from opinara.session import scratch_path
@@ -61,8 +60,10 @@ def licences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Passages that an earlier document holds already, with their place in the original text."""
-    return repeated_passages(read(spark, tables_dir, "documents"))
+    """Documents without the passages that an earlier one holds already, and where in the original
+    text these and the rest stood."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_passages(docs, repeated_passages(docs))
 
 
 def token_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opinara.llm.filters import key_filter, may_contain
@@ -63,16 +63,21 @@ def _stretches(texts: pa.Array, least_words: int) -> dict[str, np.ndarray]:
             "start": characters[words.start[at]] - base, "end": characters[words.end[to - 1]] - base, "again": again}
 
 
+def _rank() -> Column:
+    """A document's id; rows without one rank last."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+
+
 def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Find the passages of ``documents`` (``doc_id``, ``text``) to remove as repeats.
 
-    Returns one row per passage: ``doc_id``, ``start`` and ``end`` (characters of the original
+    Returns one row per passage: ``text_id``, a hash of the document's id and text, ``doc_id``, ``start`` and ``end`` (characters of the original
     text, from 0), ``n_words`` and ``first_doc_id``, the smallest id among the documents that
     hold its longest stretch (the document itself for a repeat within it). Documents
     without repeats have no rows; null and empty texts have none. Rows without a ``doc_id``
     rank last. Repeated rows rank equal, keep the same text and are reported once.
     """
-    ranked = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("rank"), "text")
+    ranked = documents.select(_rank().alias("rank"), "text")
 
     def count(batches):
         for batch in batches:
@@ -109,25 +114,28 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
     return (opened.withColumn("run", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0))).groupBy("ref", "run")
             .agg(F.min("rank").alias("rank"), F.min("start").alias("start"), F.max("end").alias("end"), (F.max("to") - F.min("at")).alias("n_words"),
                  F.max_by("first", F.struct(F.col("to") - F.col("at"), -F.col("first"))).alias("first"))
-            .select(*(F.when(F.col(c) < (1 << 63) - 1, F.col(c)).alias(name) for c, name in (("rank", "doc_id"),)),
+            .select(F.col("ref").alias("text_id"), *(F.when(F.col(c) < (1 << 63) - 1, F.col(c)).alias(name) for c, name in (("rank", "doc_id"),)),
                     "start", "end", "n_words", F.when(F.col("first") < (1 << 63) - 1, F.col("first")).alias("first_doc_id")))
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
-    """Cut ``passages`` (``doc_id``, ``start``, ``end``) out of the documents' texts.
+    """Cut the ``passages`` that :func:`repeated_passages` found out of the documents' texts.
 
     All columns stay. ``kept_spans`` is added: what remains of the original text, as characters
-    from 0. Documents without passages keep their text in one span; null texts have no spans.
+    from 0; and ``passages``: what was cut, in order. Documents without passages keep their text
+    in one span; null texts have no spans. Rows are matched by id and text, so that rows that
+    share an id, or have none, lose their own passages only.
     """
-    cuts = passages.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("__cuts"))
-    cuts = cuts.withColumnRenamed("doc_id", "__doc_id")
-    size = F.length("text").cast("long")
-    bounds = F.coalesce("__cuts", F.array().cast("array<struct<start:bigint,end:bigint>>"))
-    begins = F.concat(F.array(F.lit(0).cast("long")), F.transform(bounds, lambda c: c["end"]))
-    ends = F.concat(F.transform(bounds, lambda c: c["start"]), F.array(size))
+    cut = F.struct("start", "end", "n_words", "first_doc_id")
+    cuts = passages.groupBy(F.col("text_id").alias("__text_id")).agg(F.array_sort(F.collect_list(cut)).alias("__cuts"))
+    joined = documents.withColumn("__row_id", F.xxhash64(_rank(), "text")).join(cuts, F.col("__row_id") == F.col("__text_id"), "left")
+    none = F.array().cast("array<struct<start:bigint,end:bigint,n_words:bigint,first_doc_id:bigint>>")
+    joined = joined.withColumn("passages", F.coalesce("__cuts", none))
+    begins = F.concat(F.array(F.lit(0).cast("long")), F.transform("passages", lambda c: c["end"]))
+    ends = F.concat(F.transform("passages", lambda c: c["start"]), F.array(F.length("text").cast("long")))
     spans = F.filter(F.transform(F.arrays_zip(begins.alias("start"), ends.alias("end")),
                                  lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))), lambda s: s["start"] < s["end"])
-    joined = documents.join(cuts, F.col("doc_id").eqNullSafe(F.col("__doc_id")), "left")
     texts = F.transform("kept_spans", lambda s: F.substring(F.col("text"), (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int")))
     return (joined.withColumn("kept_spans", F.when(F.col("text").isNotNull(), spans))
-            .withColumn("text", F.array_join(texts, "")).drop("__doc_id", "__cuts"))
+            .withColumn("text", F.when(F.size("passages") > 0, F.array_join(texts, "")).otherwise(F.col("text")))
+            .select(*documents.columns, "kept_spans", "passages"))

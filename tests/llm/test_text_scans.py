@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from opinara.llm.automaton import suffix_automaton
 from opinara.llm.compression_bands import compression_rules
 from opinara.llm.contamination import benchmark_overlap
+from opinara.llm.jobs import repeated_passages_job
 from opinara.llm.licences import PHRASES, TEMPLATES, scan_licences
 from opinara.llm.repeated_passages import remove_passages, repeated_passages
 from opinara.llm.token_files import Boundaries, token_documents, write_tokens
@@ -176,6 +177,21 @@ def test_phrases_of_several_texts_are_no_passage(spark):
     assert found == {14: (start, start + len(passage), 12)}
 
 
+def test_rows_that_share_an_id_lose_their_own_passages_only(spark, tmp_path):
+    rng = random.Random(12)
+    passage, *others = (invented(rng, 40, 10**5).replace("\n", " ") for _ in range(5))
+    rows = [(1, passage), (2, f"{others[0]}\n{passage}"), (2, others[1]), (None, f"{passage}\n{others[2]}"), (None, others[3]), (3, None), (4, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = repeated_passages_job(spark, str(tmp_path)).collect()
+    left = [(1, passage), (2, f"{others[0]}\n"), (2, others[1]), (None, f"\n{others[2]}"), (None, others[3]), (3, None), (4, "")]
+    assert sorted(((r["doc_id"], r["text"]) for r in got), key=str) == sorted(left, key=str)
+    assert sorted(len(r["passages"]) for r in got) == [0] * 5 + [1] * 2
+    originals = {text for _, text in rows}
+    for row in got:
+        for cut in row["passages"]:
+            assert cut["first_doc_id"] == 1 and any(text and text[cut["start"]:cut["end"]] == passage for text in originals)
+
+
 @pytest.mark.parametrize("steps", [[], [0], [5], [0, 0, 0], [1] * 1000, [1, 10**6, 0, 3] * 300])
 def test_boundaries(steps):
     values = np.cumsum(np.array(steps, np.int64))
