@@ -8,6 +8,7 @@ the order of document and template, into spans that cover a template.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -149,10 +150,21 @@ def match_stretch(index: LicenceIndex, symbols: list[int], begin: int) -> tuple[
     return phrases, runs
 
 
-def cover_templates(index: LicenceIndex, runs: list[tuple[int, int, int]]) -> dict[int, tuple[float, int, int]]:
-    """For each template with runs: the largest share of it that one chain covers, and the
-    chain's first word and end in the document."""
-    best: dict[int, tuple[float, int, int]] = {}
+def apart(chains: list[tuple[float, int, int]]) -> list[tuple[float, int, int]]:
+    """The chains (share, first word, end) that overlap no better one, in order of the document."""
+    kept: list[tuple[int, int, float]] = []
+    for share, first, end in sorted(set(chains), key=lambda c: (-c[0], c[2] - c[1], c[1])):
+        at = bisect_left(kept, (first,))
+        if (at == 0 or kept[at - 1][1] <= first) and (at == len(kept) or kept[at][0] >= end):
+            kept.insert(at, (first, end, share))
+    return [(share, first, end) for first, end, share in kept]
+
+
+def cover_templates(index: LicenceIndex, runs: list[tuple[int, int, int]], least_share: float) -> tuple[float, dict[int, list[tuple[float, int, int]]]]:
+    """The largest share of a template that one chain of runs covers; and for each template every
+    chain that covers ``least_share`` and overlaps no better one: share, first word and end."""
+    best = 0.0
+    enough: dict[int, list[tuple[float, int, int]]] = defaultdict(list)
     chains: dict[int, list[tuple[int, int, int, int]]] = defaultdict(list)
     for end, size, state in runs:
         for i, template_end in index.ends[state].items():
@@ -163,8 +175,11 @@ def cover_templates(index: LicenceIndex, runs: list[tuple[int, int, int]]) -> di
                 if new > 0 and chain_covered + new > covered:
                     covered, first = chain_covered + new, chain_first
             chains[i] = [*recent, (end, template_end, covered, first)]
-            best[i] = max(best.get(i, (0.0, 0, 0)), (covered / index.sizes[i], first, end))
-    return best
+            share = covered / index.sizes[i]
+            best = max(best, share)
+            if share >= least_share:
+                enough[i].append((share, first, end))
+    return best, {i: apart(found) for i, found in enough.items()}
 
 
 _FOUND = ("n_words long, n_base long, first_word long, last_word long, base_labels array<string>, labels array<string>, "
@@ -178,21 +193,21 @@ def scan_licences(documents: DataFrame, index: LicenceIndex | None = None, least
 
     Returns one row per input row: ``n_words``; ``n_base`` places of phrases with the smallest
     and largest start (words from 0, null for none) and their ``base_labels``; ``labels``, also
-    of templates of which one chain covers ``least_share``; ``spans`` of those chains; and
-    ``score``, the largest share of a template covered, 1 with a phrase. Null and empty texts
+    of templates of which one chain covers ``least_share``; ``spans`` of all those chains, also
+    where a text holds a template several times; and ``score``, the largest share of a template covered, 1 with a phrase. Null and empty texts
     have no words and score 0.
     """
     shared = documents.sparkSession.sparkContext.broadcast(index or build_index())
 
     def judge(phrases: list, runs: list, first: int) -> dict:
-        covers = cover_templates(shared.value, runs)
+        best, covers = cover_templates(shared.value, runs, least_share)
         spans = [{"label": shared.value.labels[i], "first_word": a - first, "end_word": b - first, "share": share}
-                 for i, (share, a, b) in sorted(covers.items()) if share >= least_share]
+                 for i, chains in sorted(covers.items()) for share, a, b in chains]
         base = {label for _, label in phrases}
         starts = [at - first for at, _ in phrases]
         return {"n_base": len(phrases), "first_word": min(starts, default=None), "last_word": max(starts, default=None),
                 "base_labels": sorted(base), "labels": sorted(base | {s["label"] for s in spans}), "spans": spans,
-                "score": 1.0 if phrases else max((c[0] for c in covers.values()), default=0.0)}
+                "score": 1.0 if phrases else best}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

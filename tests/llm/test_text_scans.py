@@ -136,6 +136,17 @@ def test_licences(spark):
         assert label in rows[i]["labels"], label
 
 
+def test_every_copy_of_a_notice_has_a_span(spark):
+    rng = random.Random(13)
+    notice = dict(TEMPLATES)["isc"]
+    size = len(re.findall(ALNUM, notice))
+    part = " ".join(notice.split()[:size * 3 // 4])
+    row = scan_licences(table(spark, [" ".join([notice, invented(rng, 50), notice, notice, invented(rng, 3), part])])).first()
+    found = [(s["first_word"], s["end_word"]) for s in row["spans"] if s["label"] == "isc"]
+    gap = len(re.findall(ALNUM, folded(" ".join([notice, invented(random.Random(13), 50)]))))
+    assert len(found) == 4 and found[:3] == [(0, size), (gap, gap + size), (gap + size, gap + 2 * size)]
+
+
 def test_automaton_knows_every_substring():
     text = "abcbcabbca"
     a = suffix_automaton(text)
