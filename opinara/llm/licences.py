@@ -12,6 +12,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Opening or core paragraphs of public licences and their usual short notices.
+#: Opening paragraphs of public licences and their usual short notices; whole texts are in files.
 TEMPLATES = (
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
@@ -40,6 +41,10 @@ TEMPLATES = (
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
             "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
             "later version."),
+    *((label, f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} General "
+              f"Public License as published by the Free Software Foundation, either version {version} of the License, or (at your "
+              "option) any later version.")
+      for label, work, name, version in (("lgpl", "library", "Lesser", "2.1"), ("lgpl", "program", "Lesser", "3"), ("agpl", "program", "Affero", "3"))),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
             "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
             "conditions and the following disclaimer."),
@@ -53,6 +58,10 @@ TEMPLATES = (
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("all-rights-reserved", "All rights reserved"),
 )
+#: Words of a whole licence text that tell the licence, however long the text is, and the least
+#: share of them among the words from the first to the last.
+LEAST_PART = 50
+LEAST_DENSITY = 0.8
 #: Words of a run that counts towards a template, and words that may lie between two runs.
 LEAST_RUN = 3
 MAX_GAP = 12
@@ -76,8 +85,17 @@ class LicenceIndex:
     sizes: tuple[int, ...]
 
 
-def build_index(phrases: Mapping[str, str] = PHRASES, templates: Sequence[tuple[str, str]] = TEMPLATES) -> LicenceIndex:
-    """Index templates (label, text) and phrases (text to label) of two words or more."""
+def whole_texts() -> list[tuple[str, str]]:
+    """Labels and full texts of common licences, from files named by label and version."""
+    # What AGPL and GPL share counts as GPL, so that comes first.
+    texts = sorted((files("opinara.llm") / "licence_texts").iterdir(), key=lambda file: (file.name.startswith("agpl"), file.name))
+    return [(file.name.split("-")[0], file.read_text(encoding="utf-8")) for file in texts]
+
+
+def build_index(phrases: Mapping[str, str] = PHRASES, templates: Sequence[tuple[str, str]] | None = None) -> LicenceIndex:
+    """Index templates (label, text), by default notices and whole licences, and phrases (text to
+    label) of two words or more."""
+    templates = [*TEMPLATES, *whole_texts()] if templates is None else templates
     texts = [text for _, text in templates] + list(phrases)
     words = find_words(pa.array(texts), ALNUM)
     if (words.counts() < 2).any():
@@ -150,21 +168,26 @@ def match_stretch(index: LicenceIndex, symbols: list[int], begin: int) -> tuple[
     return phrases, runs
 
 
-def apart(chains: list[tuple[float, int, int]]) -> list[tuple[float, int, int]]:
-    """The chains (share, first word, end) that overlap no better one, in order of the document."""
-    kept: list[tuple[int, int, float]] = []
-    for share, first, end in sorted(set(chains), key=lambda c: (-c[0], c[2] - c[1], c[1])):
+def apart(chains: set[tuple[int, float, int, int, int]], least_share: float) -> list[tuple[int, float, int, int]]:
+    """The chains (words covered, share, template, first word, end) that overlap no better one, in
+    order of the document and without the words covered.
+
+    More words are better, then enough of a template, then the tighter chain.
+    """
+    kept: list[tuple[int, int, int, float]] = []
+    for _, share, i, first, end in sorted(chains, key=lambda c: (-c[0], c[1] < least_share, c[4] - c[3], c[2], c[3])):
         at = bisect_left(kept, (first,))
         if (at == 0 or kept[at - 1][1] <= first) and (at == len(kept) or kept[at][0] >= end):
-            kept.insert(at, (first, end, share))
-    return [(share, first, end) for first, end, share in kept]
+            kept.insert(at, (first, end, i, share))
+    return [(i, share, first, end) for first, end, i, share in kept]
 
 
-def cover_templates(index: LicenceIndex, runs: list[tuple[int, int, int]], least_share: float) -> tuple[float, dict[int, list[tuple[float, int, int]]]]:
-    """The largest share of a template that one chain of runs covers; and for each template every
-    chain that covers ``least_share`` and overlaps no better one: share, first word and end."""
+def cover_templates(index: LicenceIndex, runs: list[tuple[int, int, int]], least_share: float) -> tuple[float, list[tuple[int, float, int, int]]]:
+    """The largest share of a template that one chain of runs covers; and every chain that covers
+    ``least_share`` of one or ``LEAST_PART`` words, and overlaps no better one: template, share,
+    first word and end."""
     best = 0.0
-    enough: dict[int, list[tuple[float, int, int]]] = defaultdict(list)
+    enough = set()
     chains: dict[int, list[tuple[int, int, int, int]]] = defaultdict(list)
     for end, size, state in runs:
         for i, template_end in index.ends[state].items():
@@ -177,9 +200,9 @@ def cover_templates(index: LicenceIndex, runs: list[tuple[int, int, int]], least
             chains[i] = [*recent, (end, template_end, covered, first)]
             share = covered / index.sizes[i]
             best = max(best, share)
-            if share >= least_share:
-                enough[i].append((share, first, end))
-    return best, {i: apart(found) for i, found in enough.items()}
+            if share >= least_share or covered >= max(LEAST_PART, LEAST_DENSITY * (end - first)):
+                enough.add((covered, share, i, first, end))
+    return best, apart(enough, least_share)
 
 
 _FOUND = ("n_words long, n_base long, first_word long, last_word long, base_labels array<string>, labels array<string>, "
@@ -193,8 +216,9 @@ def scan_licences(documents: DataFrame, index: LicenceIndex | None = None, least
 
     Returns one row per input row: ``n_words``; ``n_base`` places of phrases with the smallest
     and largest start (words from 0, null for none) and their ``base_labels``; ``labels``, also
-    of templates of which one chain covers ``least_share``; ``spans`` of all those chains, also
-    where a text holds a template several times; and ``score``, the largest share of a template covered, 1 with a phrase. Null and empty texts
+    of templates of which one chain covers ``least_share`` or 50 words; ``spans`` of all those
+    chains, also where a text holds a template several times, but where they overlap only of the
+    one that covers most; and ``score``, the largest share of a template covered, 1 with a phrase. Null and empty texts
     have no words and score 0.
     """
     shared = documents.sparkSession.sparkContext.broadcast(index or build_index())
@@ -202,7 +226,7 @@ def scan_licences(documents: DataFrame, index: LicenceIndex | None = None, least
     def judge(phrases: list, runs: list, first: int) -> dict:
         best, covers = cover_templates(shared.value, runs, least_share)
         spans = [{"label": shared.value.labels[i], "first_word": a - first, "end_word": b - first, "share": share}
-                 for i, chains in sorted(covers.items()) for share, a, b in chains]
+                 for i, share, a, b in covers]
         base = {label for _, label in phrases}
         starts = [at - first for at, _ in phrases]
         return {"n_base": len(phrases), "first_word": min(starts, default=None), "last_word": max(starts, default=None),

@@ -19,7 +19,7 @@ from opinara.llm.automaton import suffix_automaton
 from opinara.llm.compression_bands import compression_rules
 from opinara.llm.contamination import benchmark_overlap
 from opinara.llm.jobs import repeated_passages_job
-from opinara.llm.licences import PHRASES, TEMPLATES, scan_licences
+from opinara.llm.licences import PHRASES, TEMPLATES, scan_licences, whole_texts
 from opinara.llm.repeated_passages import remove_passages, repeated_passages
 from opinara.llm.token_files import Boundaries, token_documents, write_tokens
 from opinara.session import scratch_path
@@ -147,6 +147,19 @@ def test_every_copy_of_a_notice_has_a_span(spark):
     assert len(found) == 4 and found[:3] == [(0, size), (gap, gap + size), (gap + size, gap + 2 * size)]
 
 
+def test_whole_licences_and_their_parts(spark):
+    whole = whole_texts()
+    parts = [(label, text[len(text) // 2:len(text) // 2 + 3000]) for label, text in whole if label in ("apache", "gpl", "mpl", "mit", "bsd")]
+    notices = [(label, text) for label, text in TEMPLATES if label in ("lgpl", "agpl", "gpl")]
+    cases = [*whole, *parts, *notices]
+    prose = " ".join(inspect.getdoc(m) for m in (argparse, random, re, statistics, textwrap.TextWrapper))
+    *rows, last = scan_licences(table(spark, [text for _, text in cases] + [prose]).coalesce(1)).orderBy("doc_id").collect()
+    for (label, text), row in zip(cases, rows, strict=True):
+        assert {s["label"] for s in row["spans"]} == {label}, (label, text[:80], row["spans"])
+        assert sum(s["end_word"] - s["first_word"] for s in row["spans"]) > 0.9 * row["n_words"] - 5, label
+    assert last["spans"] == []
+
+
 def test_automaton_knows_every_substring():
     text = "abcbcabbca"
     a = suffix_automaton(text)
