@@ -129,6 +129,27 @@ GROUP BY 1
 """
 
 
+def consensus_labels(t: Tables) -> DataFrame:
+    """One label per analysed answer from its models' current labels, each weighing as much
+    as the model matches the hand labels. Without weight, or where two labels share the
+    greatest one, the label is Indefinido."""
+    state = latest_per_answer_model(t.frases_analisadas).select("id_resposta", "modelo_utilizado", "sentimento_classificado")
+    trust = training_label_agreement(t).where(F.col("modelo_utilizado").isNotNull()).select("modelo_utilizado", "taxa")
+    vote = F.col("modelo_utilizado").isNotNull() & F.col("sentimento_classificado").isin(SENTIMENT_LABELS)
+    weight = F.coalesce("taxa", F.lit(0.0))
+    weights = [F.coalesce(F.sum(F.when(vote & (F.col("sentimento_classificado") == label), weight)), F.lit(0.0)).alias(label)
+               for label in SENTIMENT_LABELS]
+    most = F.greatest(*SENTIMENT_LABELS)
+    near = [most - F.col(label) < 1e-9 for label in SENTIMENT_LABELS]
+    winner = F.coalesce(*[F.when(n, F.lit(label)) for n, label in zip(near, SENTIMENT_LABELS)])
+    alone = sum((n.cast("int") for n in near), F.lit(0)) == 1
+    total = sum((F.col(label) for label in SENTIMENT_LABELS), F.lit(0.0))
+    return (state.join(trust, "modelo_utilizado", "left").groupBy("id_resposta")
+            .agg(*weights, F.count_if(vote).alias("votos"))
+            .select("id_resposta", F.when((most > 0) & alone, winner).otherwise("Indefinido").alias("sentimento"),
+                    F.when(total > 0, most / total).alias("confianca"), "votos"))
+
+
 def training_label_summary(t: Tables) -> DataFrame:
     """Per label as stored: examples, distinct texts, first and last labelling time."""
     train = once_per_key(t.treinamento_sentimento, ["id"])
@@ -557,6 +578,33 @@ def analysis_latency_by_model(t: Tables, accuracy: int = 10000) -> DataFrame:
                     F.col("_q")[2].alias("p99")))
 
 
+# --- participation -----------------------------------------------------------------
+
+def survey_response_rate(t: Tables) -> DataFrame:
+    """Per survey, the people who answered, the people invited and the share of these who
+    answered; NULL without invitations, or if no answer has a known person. Needs the tables
+    ``autoria`` (who gave an answer) and ``convite`` (invitations)."""
+    key = ["id_avaliacao", "id_respondente"]
+    answers = t.resposta.select("id_resposta", "id_avaliacao").dropna().distinct()
+    authors = t.autoria.select("id_resposta", "id_respondente").dropna().distinct()
+    given = answers.join(authors, "id_resposta", "left")
+    unknown = (given.where(F.col("id_respondente").isNull()).groupBy("id_avaliacao")
+               .agg(F.count(F.lit(1)).alias("_unknown")))
+    seen = (given.dropna().select(*key, F.lit(1).alias("_answered"), F.lit(0).alias("_invited"))
+            .union(t.convite.dropna(subset=key).select(*key, F.lit(0), F.lit(1))))
+    people = (seen.groupBy(key).agg(F.max("_answered").alias("_answered"), F.max("_invited").alias("_invited"))
+              .groupBy("id_avaliacao")
+              .agg(F.sum("_answered").alias("_a"), F.sum("_invited").alias("_i"), F.sum(F.col("_answered") * F.col("_invited")).alias("_b")))
+    count = lambda c, name: F.coalesce(c, F.lit(0)).cast("long").alias(name)
+    counted = (t.avaliacao.select("id_avaliacao").dropna().distinct()
+               .join(people, "id_avaliacao", "left").join(unknown, "id_avaliacao", "left")
+               .select("id_avaliacao", count("_a", "respondentes"), count("_i", "convidados"),
+                       count("_b", "convidados_respondentes"), count("_unknown", "respostas_sem_pessoa")))
+    known = (F.col("respondentes") > 0) | (F.col("respostas_sem_pessoa") == 0)
+    return counted.withColumn("taxa", F.when((F.col("convidados") > 0) & known,
+                                             F.col("convidados_respondentes") / F.col("convidados")))
+
+
 # --- words -------------------------------------------------------------------------
 
 def _terms(text: Column) -> Column:
@@ -600,6 +648,14 @@ def _job(fn):
 
 model_agreement_job = _job(model_agreement)
 training_label_agreement_job = _job(training_label_agreement)
+consensus_labels_job = _job(consensus_labels)
+
+
+def survey_response_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    people = {name: spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet") for name in ("autoria", "convite")}
+    return survey_response_rate(load_tables(spark, tables_dir).replace(**people))
+
+
 training_label_summary_job = _job(training_label_summary)
 training_review_queue_job = _job(training_review_queue)
 offensive_rate_by_question_job = _job(offensive_rate_by_question)

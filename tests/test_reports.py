@@ -156,3 +156,25 @@ def test_form_lists_only_whole_numbers(spark):
     got = {r["id_avaliacao"]: (r["situacao"], r["qtd_exibir"]) for r in analytics.form_definition_check(t).collect()}
     bad = ("INVALID_JSON", None)
     assert got == {0: ("MATCH", 3), 1: bad, 2: bad, 3: bad, 4: ("MISMATCH", None), 5: ("MATCH", None), 6: bad, 7: bad}
+
+
+def test_consensus_weighs_models_by_their_hit_rate(spark):
+    label = lambda i, text, name: {"id": i, "conteudo_resposta": text, "classificada_como_sentimento": name}
+    rows = [analysis(1, answer=1, model="good", label="Positivo", text="a"), analysis(2, answer=1, model="bad", label="Negativo", text="a"),
+            analysis(3, answer=2, model="bad", label="Negativo", text="b"), analysis(4, answer=3, model="new", label="Neutro", text="c"),
+            analysis(5, answer=4, model=None, label="Neutro", text="c"), analysis(6, answer=5, model="good", label="Positivo", text="d"),
+            analysis(7, answer=5, model="twin", label="Negativo", text="e")]
+    t = tables(spark, frases_analisadas=[*rows, rows[0]],
+               treinamento_sentimento=[label(1, "a", "Positivo"), label(2, "b", "Negativo"), label(3, "e", "Negativo")])
+    got = {r["id_resposta"]: tuple(r)[1:] for r in analytics.consensus_labels(t).collect()}
+    assert got == {1: ("Positivo", 1 / 1.5, 2), 2: ("Negativo", 1.0, 1), 3: ("Indefinido", None, 1), 4: ("Indefinido", None, 0),
+                   5: ("Indefinido", 0.5, 2)}
+
+
+def test_response_rate_counts_people_once(spark):
+    t = tables(spark, avaliacao=[{"id_avaliacao": i} for i in (1, 1, 2, 3, 4)],
+               resposta=[answer(1), answer(1), answer(2), answer(3), answer(4), answer(5, survey=2)])
+    t = t.replace(autoria=spark.createDataFrame([(1, 7), (1, 7), (2, 7), (3, 8), (4, None), (99, 9)], "id_resposta long, id_respondente long"),
+                  convite=spark.createDataFrame([(1, 7), (1, 7), (1, 9), (2, 7), (3, 7), (3, None), (None, 7)], "id_avaliacao long, id_respondente long"))
+    got = sorted(map(tuple, analytics.survey_response_rate(t).collect()))
+    assert got == [(1, 2, 2, 1, 1, 0.5), (2, 0, 1, 0, 1, None), (3, 0, 1, 0, 0, 0.0), (4, 0, 0, 0, 0, None)]
