@@ -18,15 +18,20 @@ from opinara.llm.licences import scan_licences
 from opinara.llm.mixing import mixing_rates
 from opinara.llm.near_duplicates import near_duplicate_components
 from opinara.llm.quality import fit_quality, score_quality
+from opinara.llm.ranked_search import rank_documents
 from opinara.llm.repeated_passages import remove_passages, repeated_passages
+from opinara.llm.sharding import contiguous_shards
 from opinara.llm.token_files import token_documents, write_tokens
 from opinara.llm.toxicity import fit_toxicity, score_toxicity
+from opinara.llm.vector_codes import codebooks_digest, compress_vectors
 from opinara.session import scratch_path
 
 #: Id written after each document.
 END_ID = 2
 #: Score from which a document counts as of the labelled kind.
 LEAST_SCORE = 0.3
+#: Shards that the documents are dealt to.
+SHARDS = 16
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -108,3 +113,23 @@ def languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = docs.where(fold("doc_id", 5) != 0).select("doc_id", F.col("lang").alias("label"))
     return (identify_languages(docs.select("doc_id", "text", (fold("doc_id", 5) == 0).alias("held_out")), fit_languages(docs, labels))
             .select("doc_id", "held_out", "lang_pred", "score"))
+
+
+def vector_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An 8-byte code for each vector, with its error and that of all vectors of its label."""
+    codes, books = compress_vectors(read(spark, tables_dir, "embeddings"))
+    by_label = codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def ranked_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of each document and its place there, for shards of nearly equal bytes."""
+    dealt = contiguous_shards(read(spark, tables_dir, "documents").select("doc_id", "text"), SHARDS)
+    return dealt.select("document.doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
