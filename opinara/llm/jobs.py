@@ -130,6 +130,6 @@ def ranked_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard of each document and its place there, for shards of nearly equal bytes."""
-    dealt = contiguous_shards(read(spark, tables_dir, "documents").select("doc_id", "text"), SHARDS)
+    dealt = contiguous_shards(read(spark, tables_dir, "documents"), SHARDS, keep=["doc_id"])
     return dealt.select("document.doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))

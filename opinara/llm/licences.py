@@ -87,8 +87,7 @@ class LicenceIndex:
 
 def whole_texts() -> list[tuple[str, str]]:
     """Labels and full texts of common licences, from files named by label and version."""
-    # What AGPL and GPL share counts as GPL, so that comes first.
-    texts = sorted((files("opinara.llm") / "licence_texts").iterdir(), key=lambda file: (file.name.startswith("agpl"), file.name))
+    texts = sorted((files("opinara.llm") / "licence_texts").iterdir(), key=lambda file: file.name)
     return [(file.name.split("-")[0], file.read_text(encoding="utf-8")) for file in texts]
 
 

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from opinara.llm.stages import stored
 
 
-def contiguous_shards(documents: DataFrame, shards: int) -> DataFrame:
+def contiguous_shards(documents: DataFrame, shards: int, keep: list[str] | None = None) -> DataFrame:
     """Deal ``documents`` (``doc_id``, ``text`` and any others) to shards 0 to ``shards - 1``.
 
-    Returns ``document`` (the given columns as a struct, whatever their names), ``size`` (bytes
+    Returns ``document`` (the columns to ``keep``, by default all, as a struct), ``size`` (bytes
     of the text as UTF-8 and 1 more), ``text_crc32``, ``shard`` and ``slot`` (place within the
     shard, from 0). A document belongs where its middle byte falls, so a shard differs from the
     ideal size by at most half a document at each end; a document larger than a shard leaves
@@ -26,7 +26,7 @@ def contiguous_shards(documents: DataFrame, shards: int) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     rows = documents.select(
-        F.struct(*documents.columns).alias("document"), F.col("doc_id").alias("id"),
+        F.struct(*(documents.columns if keep is None else keep)).alias("document"), F.col("doc_id").alias("id"),
         (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.monotonically_increasing_id().alias("row"))
     # The row number spreads a document that is repeated without end over several partitions.

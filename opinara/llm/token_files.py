@@ -9,7 +9,6 @@ once however often a task was retried, on any store.
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 import re
@@ -99,6 +98,9 @@ class WordEncoder:
         split = settings["pre_tokenizer"] or {}
         self.by_word = (split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
                         and not settings["normalizer"] and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in settings["added_tokens"]))
+        # Byte-level vocabularies write a space as this letter. Only a word's first id can have it.
+        self.begins_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.begins_word[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
         self.room = room
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -108,6 +110,19 @@ class WordEncoder:
         return [np.array(found.ids, "<u4").tobytes() for i in range(0, len(texts), ENCODED_AT_ONCE)
                 for found in self.tokenizer.encode_batch_fast(texts[i:i + ENCODED_AT_ONCE], add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode words with the space before each. Those without other white space are joined, as
+        one long text takes far less time than many short ones."""
+        spaced = [w for w in words if not w or _SPACE(w)]
+        out = dict(zip(spaced, self._encode([" " + w for w in spaced]), strict=True))
+        plain = [w for w in words if w not in out]
+        for i in range(0, len(plain), ENCODED_AT_ONCE):
+            part = plain[i:i + ENCODED_AT_ONCE]
+            ids = np.frombuffer(self._encode([" " + " ".join(part)])[0], "<u4")
+            first = np.flatnonzero(self.begins_word[ids]).tolist()
+            out.update((w, ids[a:b].tobytes()) for w, a, b in zip(part, first, [*first[1:], len(ids)], strict=True))
+        return [out[w] for w in words]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         if not self.by_word:
@@ -121,23 +136,14 @@ class WordEncoder:
                 self.recent[word] = self.older[word]
             else:
                 new.append(word)
-        self.recent.update(zip(new, self._encode([" " + word for word in new]), strict=True))
+        self.recent.update(zip(new, self._encode_words(new), strict=True))
         heads = self._encode([words[0] for words in split])
         return [head + b"".join(map(self.recent.__getitem__, words[1:])) for head, words in zip(heads, split, strict=True)]
 
 
 #: Splits at spaces after a character that is not white space.
 _WORD_ENDS = re.compile(r"(?<=\S) ").split
-
-
-@functools.lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str) -> WordEncoder:
-    """One encoder per Python worker, so that its words outlive a task. Tasks already use all
-    cores; threads of their own would only take memory."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordEncoder(tokenizer_file)
-
-
+_SPACE = re.compile(r"\s").search
 
 _BLOCK = ("shard int, block int, doc_ids array<long>, ids binary, n_ids long, width int, low binary, high binary, samples binary")
 
@@ -155,7 +161,10 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
                .withColumn("shard", F.spark_partition_id()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_file)
+        # Tasks already use all cores; threads of their own would only take memory. The encoder ends
+        # with its task, since Python workers go on to other work.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoder = WordEncoder(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
         block, shard, docs, parts, size = 0, 0, [], [], 0
 
