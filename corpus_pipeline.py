@@ -30,8 +30,10 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that resemble text labelled bad. Texts that are null or empty resemble neither."""
     labels = read(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    packed = docs.select(F.struct(*docs.columns).alias("document"), "text")
-    return score_quality(packed, fit_quality(docs, labels)).where(F.col("score") >= LEAST_SCORE).select("document.*")
+    others = [c for c in docs.columns if c != "text"]
+    packed = docs.select(F.struct(*others).alias("document"), "text")
+    good = score_quality(packed, fit_quality(docs, labels), keep_text=True).where(F.col("score") >= LEAST_SCORE)
+    return good.select("document.*", "text").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
