@@ -9,6 +9,7 @@ once however often a task was retried, on any store.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import re
@@ -92,7 +93,7 @@ class WordEncoder:
     encode whole texts. Of the words not met lately, at most ``room`` are kept.
     """
 
-    def __init__(self, tokenizer_file: str, room: int = 100_000):
+    def __init__(self, tokenizer_file: str, room: int = 250_000):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         settings = json.loads(self.tokenizer.to_str())
         split = settings["pre_tokenizer"] or {}
@@ -101,6 +102,8 @@ class WordEncoder:
         # Byte-level vocabularies write a space as this letter. Only a word's first id can have it.
         self.begins_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.begins_word[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
+        # A mark after letters is encoded by itself.
+        self.marks = dict(zip(".,", self._encode([".", ","]), strict=True))
         self.room = room
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -110,6 +113,12 @@ class WordEncoder:
         return [np.array(found.ids, "<u4").tobytes() for i in range(0, len(texts), ENCODED_AT_ONCE)
                 for found in self.tokenizer.encode_batch_fast(texts[i:i + ENCODED_AT_ONCE], add_special_tokens=False)]
 
+    def forget(self) -> None:
+        """Give back the memory of the words met."""
+        self.recent, self.older = {}, {}
+        self.tokenizer.model._clear_cache()
+        pa.default_memory_pool().release_unused()
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Encode words with the space before each. Those without other white space are joined, as
         one long text takes far less time than many short ones."""
@@ -134,6 +143,8 @@ class WordEncoder:
         for word in {word for words in split for word in words[1:]}.difference(self.recent):
             if word in self.older:
                 self.recent[word] = self.older[word]
+            elif word[-1:] in self.marks and word[:-1] in self.recent and word[:-1].isalpha():
+                self.recent[word] = self.recent[word[:-1]] + self.marks[word[-1]]
             else:
                 new.append(word)
         self.recent.update(zip(new, self._encode_words(new), strict=True))
@@ -145,6 +156,14 @@ class WordEncoder:
 _WORD_ENDS = re.compile(r"(?<=\S) ").split
 _SPACE = re.compile(r"\s").search
 
+
+@functools.lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder for each Python worker. Tasks already use all cores; threads of their own would
+    only take memory."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return WordEncoder(tokenizer_file)
+
 _BLOCK = ("shard int, block int, doc_ids array<long>, ids binary, n_ids long, width int, low binary, high binary, samples binary")
 
 
@@ -161,10 +180,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
                .withColumn("shard", F.spark_partition_id()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Tasks already use all cores; threads of their own would only take memory. The encoder ends
-        # with its task, since Python workers go on to other work.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = WordEncoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
         block, shard, docs, parts, size = 0, 0, [], [], 0
 
@@ -188,6 +204,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
                     size += n
         if docs:
             yield close()
+        encoder.forget()  # Python workers outlive their tasks and go on to other work
 
     ordered.mapInArrow(encode, _BLOCK).write.parquet(path)
 
