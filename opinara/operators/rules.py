@@ -13,7 +13,7 @@ DUPLICATE_KEY, ORPHAN.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +33,6 @@ from opinara.schemas import (
     TRAINING_LABELS,
 )
 
-_REST = 1 << 30  # "to the end of the text" for substring
-
-
 # --- length limits -------------------------------------------------------------------
 
 def over_limit(c: str, n: int) -> Column:
@@ -44,14 +41,16 @@ def over_limit(c: str, n: int) -> Column:
 
 def excess_is_spaces(c: str, n: int) -> Column:
     """Every character beyond the limit is a U+0020 space."""
-    return F.rtrim(F.substring(F.col(c), n + 1, _REST)) == F.lit("")
+    return F.rtrim(F.expr(f"substring({c}, {n + 1})")) == F.lit("")
 
 
-def too_long(table: str) -> Column:
-    """True when a limited column exceeds its limit with something other than spaces."""
+def too_long(table: str, written: Iterable[str] | None = None) -> Column:
+    """True when a limited column (of those ``written``, by default all) exceeds its limit
+    with something other than spaces."""
     cond = F.lit(False)
     for c, n in LIMITS.get(table, {}).items():
-        cond = cond | (over_limit(c, n) & ~excess_is_spaces(c, n))
+        if written is None or c in written:
+            cond = cond | (over_limit(c, n) & ~excess_is_spaces(c, n))
     return cond
 
 
@@ -202,34 +201,83 @@ RULE_ORDER = {
 
 def judge_batch(table: str, batch: DataFrame, now: dt.datetime, stored_keys: DataFrame | None = None,
                 parents: Mapping[str, DataFrame] | None = None,
-                leading: Sequence[tuple[str, Column]] = ()) -> DataFrame:
+                leading: Sequence[tuple[str, Column]] = (), keyed: bool = True) -> DataFrame:
     """Give every batch row the first rule it breaks (``motivo``, NULL when none) and
     apply the automatic fixes (space-only excess cut, reason cleared, times filled).
 
     ``stored_keys`` are the keys already in the table; ``parents`` maps parent table
     names to their rows (stored parents plus any accepted in the same run).
-    ``leading`` rules run before all others (the loader's BAD_TYPE).
+    ``leading`` rules run before all others (the loader's BAD_TYPE). Without ``keyed``
+    the rows' keys are not judged: they replace stored rows, or get their keys later.
     """
-    keys = KEYS[table]
-    flagged = flag_duplicate_keys(batch, keys, stored_keys)
+    if keyed:
+        flagged = flag_duplicate_keys(batch, KEYS[table], stored_keys)
+    else:
+        flagged = batch.withColumn("_dup", F.lit(None).cast("boolean"))
     if FOREIGN_KEYS.get(table):
         if parents is None:
             raise ValueError(f"checking {table} needs its parent tables")
         flagged = flag_orphans(flagged, parent_references(table, parents))
     else:
         flagged = flagged.withColumn("_orphan", F.lit(False))
-    rules_by_code = {
-        "TOO_LONG": too_long(table),
-        "NULL_KEY": null_key(keys),
-        "DUPLICATE_KEY": F.col("_dup").isNotNull(),
-        "ORPHAN": F.col("_orphan"),
-        **dict(row_rules(table)),
-    }
-    ordered = list(leading) + [(code, rules_by_code[code]) for code in RULE_ORDER[table]]
-    judged = flagged.withColumn("motivo", first_reason(ordered)).drop("_dup", "_orphan")
-    fixed = apply_row_fixes(cut_to_limits(judged, table), table, now) if table != TRAINING else \
-        cut_to_limits(judged, table)
-    return fixed
+    judged = flagged.withColumn("motivo", _table_reason(table, F.col("_dup").isNotNull(), F.col("_orphan"), leading, keyed))
+    return _fixed(judged.drop("_dup", "_orphan"), table, now)
+
+
+def _table_reason(table: str, duplicate: Column, orphan: Column, leading: Sequence[tuple[str, Column]],
+                  keyed: bool = True) -> Column:
+    """The first reason that applies, in the table's order of rules."""
+    rules = {"TOO_LONG": too_long(table), "NULL_KEY": null_key(KEYS[table]) if keyed else F.lit(False),
+             "DUPLICATE_KEY": duplicate, "ORPHAN": orphan, **dict(row_rules(table))}
+    return first_reason([*leading, *((code, rules[code]) for code in RULE_ORDER[table])])
+
+
+def _fixed(judged: DataFrame, table: str, now: dt.datetime) -> DataFrame:
+    cut = cut_to_limits(judged, table)
+    return cut if table == TRAINING else apply_row_fixes(cut, table, now)
+
+
+# --- files judged one after another ----------------------------------------------------
+
+def arrival() -> Column:
+    """When a record's file came: files are ordered by time received, then by path."""
+    return F.struct(F.col("recebido_em").alias("em"), F.col("caminho").alias("de"))
+
+
+def always() -> Column:
+    """An arrival before that of any file (NULL sorts first), for rows already stored."""
+    return F.struct(F.lit(None).cast("timestamp_ntz").alias("em"), F.lit(None).cast("string").alias("de"))
+
+
+def judge_in_order_of_arrival(table: str, batch: DataFrame, now: dt.datetime, stored_keys: DataFrame,
+                              parents: Mapping[str, DataFrame],
+                              leading: Sequence[tuple[str, Column]] = ()) -> DataFrame:
+    """Judge the records of many files as if each file had been written before the next came.
+
+    ``batch`` has ``caminho`` and ``recebido_em``; ``parents`` have their key and
+    ``chegada``, the arrival of the file that brought them. A key repeated within a file
+    fails in every copy; of copies in different files, the first that breaks no rule is
+    accepted. References hold if the parent was there before the file. All files take
+    the same few joins, however many there are.
+    """
+    keys = KEYS[table]
+    flagged = flag_duplicate_keys(batch, [*keys, "caminho"], None, "_copy")
+    orphan = F.lit(False)
+    for i, (column, parent) in enumerate(FOREIGN_KEYS.get(table, {}).items()):
+        since = f"_since_{i}"
+        known = parents[parent].groupBy(F.col(KEYS[parent][0]).alias(column)).agg(F.min("chegada").alias(since))
+        flagged = flagged.join(known, column, "left")
+        orphan = orphan | (F.col(column).isNotNull() & ~F.coalesce(F.col(since) < arrival(), F.lit(False)))
+    flagged = flagged.withColumn("_orphan", orphan)
+    copied = F.col("_copy").isNotNull()
+    sound = flagged.where(_table_reason(table, copied, F.col("_orphan"), leading).isNull())
+    in_batch = batch.select(*keys).distinct()
+    first = (sound.select(*keys, arrival().alias("_first"))
+             .unionByName(stored_keys.join(in_batch, keys, "left_semi").select(*keys, always().alias("_first")))
+             .groupBy(*keys).agg(F.min("_first").alias("_first")))
+    duplicate = copied | F.coalesce(F.col("_first") < arrival(), F.lit(False))
+    judged = flagged.join(first, keys, "left").withColumn("motivo", _table_reason(table, duplicate, F.col("_orphan"), leading))
+    return _fixed(judged.select(*batch.columns, "motivo"), table, now)
 
 
 def stamp_accepted(df: DataFrame, table: str, now: dt.datetime) -> DataFrame:

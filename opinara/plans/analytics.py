@@ -323,19 +323,25 @@ FROM m
 
 # --- answers -------------------------------------------------------------------------
 
-def _question_ids_of_type(t: Tables, kind: str) -> DataFrame:
+def questions_of_type(t: Tables, kind: str) -> DataFrame:
+    """Ids of the questions of one type, compared without case and padding."""
     return t.pergunta.where(F.lower(strip_ws("tipo_pergunta")) == kind).select("id_pergunta")
 
 
-def closed_answer_distribution(t: Tables) -> DataFrame:
-    """Per closed question, answers per agreement level (case and padding ignored);
-    any other text, NULL included, is OUTRO."""
+def agreement_level() -> Column:
+    """The agreement level that an answer states, case and padding ignored; OUTRO for any
+    other text, NULL included."""
     norm = F.lower(strip_ws("conteudo_resposta"))
     level = F.lit("OUTRO")
     for canonical in reversed(AGREEMENT_LEVELS):
         level = F.when(norm == canonical.lower(), F.lit(canonical)).otherwise(level)
-    answers = answers_once(t.resposta.select("id_resposta", "id_pergunta", level.alias("nivel")))
-    return (answers.join(_question_ids_of_type(t, "fechada"), "id_pergunta", "left_semi")
+    return level
+
+
+def closed_answer_distribution(t: Tables) -> DataFrame:
+    """Per closed question, answers per agreement level."""
+    answers = answers_once(t.resposta.select("id_resposta", "id_pergunta", agreement_level().alias("nivel")))
+    return (answers.join(questions_of_type(t, "fechada"), "id_pergunta", "left_semi")
             .groupBy("id_pergunta", "nivel").agg(F.count(F.lit(1)).alias("qtd")))
 
 
@@ -357,7 +363,7 @@ def duplicate_answer_texts(t: Tables) -> DataFrame:
     answers = answers_once(t.resposta.select(
         "id_resposta", "id_pergunta", "id_avaliacao", F.lower(strip_ws("conteudo_resposta")).alias("texto")))
     texts = (answers.where(F.col("texto").isNotNull() & (F.col("texto") != ""))
-             .join(_question_ids_of_type(t, "aberta"), "id_pergunta", "left_semi"))
+             .join(questions_of_type(t, "aberta"), "id_pergunta", "left_semi"))
     return (texts.groupBy("id_pergunta", "texto")
             .agg(F.count(F.lit(1)).alias("respostas"), F.count_distinct("id_avaliacao").alias("avaliacoes"))
             .where(F.col("respostas") >= 2))
@@ -495,25 +501,29 @@ FROM fa LEFT JOIN r ON r.id_resposta = fa.id_resposta
 """
 
 
+def listed_questions() -> Column:
+    """The question ids that a survey's form definition (JSON text) lists; NULL unless it is
+    JSON with an array of integers there."""
+    v = F.try_parse_json("modelo_avaliacao")
+    integers = F.schema_of_variant(F.try_variant_get(v, "$.ordem_perguntas", "variant")).isin("ARRAY<BIGINT>", "ARRAY<VOID>")
+    listed = F.when(integers, F.try_variant_get(v, "$.ordem_perguntas", "array<bigint>"))
+    return F.when(F.forall(listed, lambda x: x.isNotNull()), listed)
+
+
 def form_definition_check(t: Tables) -> DataFrame:
     """Compare each survey's form definition (JSON text) with its bridge rows.
 
-    The form is parsed with Spark's variant type: text that is not JSON, or whose
-    question list is not an array of integers, is INVALID_JSON. Listed and bridged
-    question ids are compared per survey with joins; only each survey's differing ids
-    are gathered into arrays.
+    Listed and bridged question ids are compared per survey with joins; only each survey's
+    differing ids are gathered into arrays.
     """
     v = F.try_parse_json("modelo_avaliacao")
-    integers = F.schema_of_variant(F.try_variant_get(v, "$.ordem_perguntas", "variant")).isin("ARRAY<BIGINT>", "ARRAY<VOID>")
-    listed = F.when(integers, F.try_variant_get(v, "$.ordem_perguntas", "array<bigint>"))
     shown = F.schema_of_variant(F.try_variant_get(v, "$.qtd_perguntas_exibir", "variant")) == "BIGINT"
     forms = t.avaliacao.select(
         "id_avaliacao",
-        listed.alias("listed"),
+        listed_questions().alias("listed"),
         F.when(shown, F.try_variant_get(v, "$.qtd_perguntas_exibir", "int")).alias("qtd_exibir"),
     )
-    valid = F.col("listed").isNotNull() & F.forall("listed", lambda x: x.isNotNull())
-    forms = forms.withColumn("_valid", valid)
+    forms = forms.withColumn("_valid", F.col("listed").isNotNull())
     in_form = (forms.where("_valid").select("id_avaliacao", F.explode("listed").alias("id_pergunta"))
                .distinct().withColumn("_f", F.lit(True)))
     in_bridge = (t.contem.join(forms.where("_valid").select("id_avaliacao"), "id_avaliacao", "left_semi")

@@ -25,6 +25,7 @@ from opinara.operators.rules import (
     bad_score,
     cleared_offense_reason,
     column_limit_findings,
+    cut_to_limits,
     defaulted_analysis_time,
     first_reason,
     flag_duplicate_keys,
@@ -35,6 +36,7 @@ from opinara.operators.rules import (
     parent_references,
     row_rules,
     stamp_accepted,
+    too_long,
 )
 from opinara.plans.analytics import latest_per_answer_model
 from opinara.schemas import (
@@ -116,11 +118,13 @@ def update_rows(store: Store, table: str, where: Column, assignments: Mapping[st
                 on_error: str = "quarantine") -> tuple[DataFrame, WriteResult]:
     """Update the rows matching ``where`` and commit the new table version.
 
-    The new version of each matching row goes through the table's row rules; passing
-    rows get the automatic fixes; failing rows keep their stored version, and their new
-    values go to the quarantine with the reason. Rows not matching are kept exactly, even when invalid. The whole
-    rewrite is one projection over the table (no join), and it is written as a new
-    version, so the version being read is never overwritten.
+    The new version of each matching row goes through the table's row rules, and through
+    the limits and references of the columns assigned; passing rows get the automatic
+    fixes; failing rows keep their stored version, and their new values go to the
+    quarantine with the reason. Rows not matching are kept exactly, even when invalid. The
+    rewrite is one projection over the table (with a join only where a reference is
+    assigned), and it is written as a new version, so the version being read is never
+    overwritten.
     Returns the failing rows (key columns and ``motivo``) and the counts.
     """
     for c in assignments:
@@ -131,8 +135,10 @@ def update_rows(store: Store, table: str, where: Column, assignments: Mapping[st
     new_values = current.select(*[assignments[c].alias(c) if c in assignments else F.col(c)
                                   for c in current.columns], hit.alias("_hit"),
                                 *[F.col(c).alias(f"_old_{c}") for c in current.columns])
-    judged = new_values.withColumn("motivo", F.when(F.col("_hit"), first_reason(row_rules(table))))
-    fixed = _fix_updated(judged, table, now)
+    references = {c: keys for c, keys in parent_references(table, stored_parents(store, table)).items() if c in assignments}
+    rules = [("TOO_LONG", too_long(table, assignments)), *row_rules(table), ("ORPHAN", F.col("_orphan"))]
+    judged = flag_orphans(new_values, references).withColumn("motivo", F.when(F.col("_hit"), first_reason(rules)))
+    fixed = _fix_updated(cut_to_limits(judged, table), table, now)
     passed = F.col("_hit") & F.col("motivo").isNull()
     final = fixed.select(*[F.when(passed, F.col(c)).otherwise(F.col(f"_old_{c}")).alias(c)
                            for c in current.columns])

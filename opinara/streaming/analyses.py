@@ -37,9 +37,10 @@ from opinara.sources.tables import conform, load_tables
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, pattern: str | None = None,
-                 files_per_trigger: int = 1) -> DataFrame:
+                 files_per_trigger: int = 1000) -> DataFrame:
     """New Parquet files of ``table`` landing in ``folder`` as a stream: files named after the
-    table, and all files in folders named so."""
+    table, and all files in folders named so. A micro-batch takes up to ``files_per_trigger``
+    files, so that a backlog needs few of them."""
     return (spark.readStream.schema(SCHEMAS[table])
             .option("maxFilesPerTrigger", files_per_trigger)
             .parquet(f"{folder.rstrip('/')}/{pattern or f'{table}*.parquet'}"))
@@ -228,15 +229,13 @@ def append_answers_stream(answers: DataFrame, store: Store, parents: dict[str, D
 # --- export files as they land ------------------------------------------------------------
 
 def load_exports_stream(files: DataFrame, store: Store, checkpoint: str, now: dt.datetime) -> None:
-    """Load export files as they land, one file at a time in arrival order, each judged
-    against the store as it stands when the file is processed. Each file's load is
-    itself restartable, so a replayed micro-batch writes nothing twice."""
+    """Load export files as they land. The files of a micro-batch take one load, which judges
+    each against the store as it would stand after the earlier ones. The load is restartable
+    and knows the files it has committed, so a replayed micro-batch writes nothing twice."""
     from opinara.plans.ingest import load_exports
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select("caminho", "recebido_em").orderBy("recebido_em", "caminho").collect()
-        for row in arrived:
-            load_exports(store, batch.where(F.col("caminho") == row["caminho"]), now)
+        load_exports(store, batch, now, ids="arrival")
 
     run_until_caught_up(files, checkpoint, sink)
 

@@ -67,7 +67,11 @@ def records(text: str, sep: str) -> list[list[str]]:
     if field or rec or was_quoted:
         rec.append("".join(field))
         out.append(rec)
-    return [r for r in out if r != [""]]
+    return [[] if r == [""] else r for r in out[:1]] + [r for r in out[1:] if r != [""]]
+
+
+def is_header_only(raw: bytes) -> bool:
+    return len(records(text_of(raw), delimiter(raw))) == 1
 
 
 def cells(raw: bytes) -> tuple[list[str], list[tuple[int, str, str | None, int]]]:

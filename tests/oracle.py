@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["avaliacao", "pergunta", "contem", "resposta", "frases_analisadas",
-          "treinamento_sentimento", "arquivos_exportados"]
+          "treinamento_sentimento", "arquivos_exportados", "diretor", "autoria", "convite"]
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -164,3 +164,87 @@ def test_canonical_labels_option(spark, tmp_path):
     assert [(r["aceitas"], r["rejeitadas"]) for r in report] == [(2, 1)]
     assert sorted(r[0] for r in lenient.read("frases_analisadas").select("sentimento_classificado").collect()) == \
         ["Neutro", "Positivo"]
+
+
+def _exports(spark, files):
+    """Made-up export files, received one day after another."""
+    from opinara.schemas import SCHEMAS
+
+    return spark.createDataFrame([(path, table, dt.datetime(2024, 1, 1 + day), bytearray(text.encode()))
+                                  for day, (path, table, text) in enumerate(files)], SCHEMAS["arquivos_exportados"])
+
+
+QUESTIONS = "id_pergunta,texto_pergunta,tipo_pergunta,data_hr_registro\n"
+ANSWERS = "id_resposta,conteudo_resposta,data_hr_registro,id_avaliacao,id_pergunta\n"
+
+
+def test_new_file_leaves_loaded_ones_alone(spark, tmp_path):
+    files = [("a", "pergunta", QUESTIONS + "1,um,Aberta,\n1,outra vez,Aberta,\n2,dois,Aberta,\n")]
+    store = open_store(spark, str(tmp_path / "s"), None, STORED_TABLES)
+    first = ingest.load_exports(store, _exports(spark, files), NOW).collect()
+    files.append(("b", "pergunta", QUESTIONS + "2,dois,Aberta,\n3,tres,Aberta,\n"))
+    second = {r["caminho"]: tuple(r) for r in ingest.load_exports(store, _exports(spark, files), NOW).collect()}
+    assert second["a"] == tuple(first[0]) == ("a", "pergunta", "LOADED", 3, 1, 2)
+    assert second["b"] == ("b", "pergunta", "LOADED", 2, 1, 1)
+    assert sorted(r[0] for r in store.read("pergunta").select("id_pergunta").collect()) == [2, 3]
+    assert sorted((r["caminho"], r["linha"]) for r in store.read(ingest.QUARANTINE_TABLE).collect()) == [("a", 1), ("a", 2), ("b", 1)]
+
+
+def test_files_judged_together_as_if_one_by_one(spark, tmp_path):
+    files = [("a", "resposta", ANSWERS + "1,cedo demais,,,7\n2,sem pergunta,,,\n"),
+             ("b", "pergunta", QUESTIONS + "7,sete,Aberta,\n8,oito,Aberta,\n8,oito,Aberta,\n9," + "x" * 300 + ",Aberta,\n"),
+             ("c", "resposta", ANSWERS + "1,agora sim,,,7\n2,repetida,,,7\n3,x,,,8\n"),
+             ("d", "pergunta", QUESTIONS + "7,de novo,Aberta,\n8,oito,Aberta,\n9,nove,Aberta,\n"),
+             ("e", "resposta", ANSWERS + "1,tarde,,,8\n3,agora sim,,,8\n4,x,data,,9\n4,y,,,9\n")]
+    exports = _exports(spark, files)
+    single = open_store(spark, str(tmp_path / "single"), None, STORED_TABLES)
+    for path, _, _ in files:
+        ingest.load_exports(single, exports.where(f"caminho = '{path}'"), NOW)
+    together = open_store(spark, str(tmp_path / "together"), None, STORED_TABLES)
+    ingest.load_exports(together, exports, NOW, ids="arrival")
+    names = ["pergunta", "resposta", ingest.QUARANTINE_TABLE, ingest.LOG_TABLE]
+    assert _snapshot(together, names) == _snapshot(single, names)
+    assert sorted(r[0] for r in together.read("resposta").select("conteudo_resposta").collect()) == \
+        ["agora sim", "agora sim", "sem pergunta"]
+
+
+def test_renumbered_records_keep_their_references(spark, tmp_path):
+    from helpers import frame
+
+    store = open_store(spark, str(tmp_path / "s"), None, STORED_TABLES)
+    store.replace("pergunta", frame(spark, "pergunta", [{"id_pergunta": 5}, {"id_pergunta": 20}]))
+    analysis = ("id,id_avaliacao,contexto_pergunta,conteudo_resposta,modelo_utilizado,sentimento_classificado,ofensiva,"
+                "motivo_ofensivo,score,data_analise,id_pergunta,id_resposta\n")
+    exports = _exports(spark, [
+        ("a", "resposta", ANSWERS + "100,a,,,5\n100,b,,,6\n,c,,,20\nxyz,d,,,7\n101,e,,,999\n"),
+        ("b", "pergunta", QUESTIONS + "5,cinco,Aberta,\n6," + "x" * 300 + ",Aberta,\n6,seis,Aberta,\n"),
+        ("c", "pergunta", QUESTIONS + "6,outra seis,Aberta,\n7,sete,Aberta,\n"),
+        ("d", "frases_analisadas", analysis + "1,,q,t,m,Positivo,0,,0.5,,6,100\n1,,q,t,m,Misto,0,,0.5,,6,100\n"),
+        ("e", "contem", "id_avaliacao,id_pergunta\n1,5\n"),
+        ("f", "avaliacao", "id_avaliacao,periodo,data_hr_registro,id_diretor,modelo_avaliacao,status_avaliacao,data_lancamento\n"
+                           "1,202401,,,,,\n")])
+    rows = {(r["tabela"], r["id_novo"]): (r["caminho"], r["linha"], r["id_origem"])
+            for r in ingest.load_exports_renumbered(store, exports, NOW).collect()}
+    assert rows == {("pergunta", 21): ("b", 1, 5), ("pergunta", 22): ("b", 3, 6), ("pergunta", 23): ("c", 1, 6),
+                    ("pergunta", 24): ("c", 2, 7), ("avaliacao", 1): ("f", 1, 1), ("frases_analisadas", 1): ("d", 1, 1),
+                    ("resposta", 1): ("a", 1, 100), ("resposta", 2): ("a", 2, 100), ("resposta", 3): ("a", 3, None),
+                    ("resposta", 4): ("a", 4, None)}
+    # Question 5 of the files is the new 21; 20 is known only as a stored one; 999 is unknown.
+    assert sorted(map(tuple, store.read("resposta").select("id_resposta", "id_pergunta").collect())) == [(1, 21), (2, 22), (3, 20), (4, 24)]
+    assert [tuple(r) for r in store.read("frases_analisadas").select("id_pergunta", "id_resposta").collect()] == [(22, 1)]
+    assert [tuple(r) for r in store.read("contem").collect()] == [(1, 21)]
+    assert sorted((r["caminho"], r["linha"], r["motivo"]) for r in store.read(ingest.QUARANTINE_TABLE).collect()) == \
+        [("a", 5, "ORPHAN"), ("b", 2, "TOO_LONG"), ("d", 2, "BAD_LABEL")]
+    again = ingest.load_exports_renumbered(store, exports, NOW)
+    assert again.count() == len(rows) and store.read("resposta").count() == 4
+
+
+def test_renumbered_ids_have_no_gaps(spark, sf_small, exports, tmp_path):
+    store = open_store(spark, str(tmp_path / "s"), sf_small, STORED_TABLES)
+    greatest = {t: store.read(t).agg({store.read(t).columns[0]: "max"}).first()[0] for t in STORED_TABLES}
+    ids = {}
+    for r in ingest.load_exports_renumbered(store, exports, NOW).collect():
+        ids.setdefault(r["tabela"], []).append(r["id_novo"])
+    assert ids and "contem" not in ids
+    for table, numbers in ids.items():
+        assert sorted(numbers) == list(range(greatest[table] + 1, greatest[table] + 1 + len(numbers)))

@@ -47,13 +47,13 @@ def test_model_usage_survives_restart(spark, landing, tmp_path):
     fa, folder = landing
     store = open_store(spark, str(tmp_path / "store"))
     ck = str(tmp_path / "ck")
-    streams.model_usage_stream(streams.table_stream(spark, folder, "frases_analisadas"), store, ck)
+    streams.model_usage_stream(streams.table_stream(spark, folder, "frases_analisadas", files_per_trigger=1), store, ck)
     first = store.read("uso_modelos")
     assert _rows(first) == _rows(reports.model_usage(Tables(spark, frames={"frases_analisadas": fa})))
     # More files arrive, one of them re-sending analyses already seen.
     extra = fa.limit(50)
     _land(extra, folder, "frases_analisadas-late", 1)
-    streams.model_usage_stream(streams.table_stream(spark, folder, "frases_analisadas"), store, ck)
+    streams.model_usage_stream(streams.table_stream(spark, folder, "frases_analisadas", files_per_trigger=1), store, ck)
     assert _rows(store.read("uso_modelos")) == _rows(first)
 
 
@@ -61,8 +61,8 @@ def test_validation_neither_loses_nor_repeats(spark, landing, tmp_path):
     fa, folder = landing
     store = open_store(spark, str(tmp_path / "store"))
     ck = str(tmp_path / "ck")
-    streams.validate_stream(streams.table_stream(spark, folder, "frases_analisadas"), store, ck)
-    streams.validate_stream(streams.table_stream(spark, folder, "frases_analisadas"), store, ck)
+    streams.validate_stream(streams.table_stream(spark, folder, "frases_analisadas", files_per_trigger=1), store, ck)
+    streams.validate_stream(streams.table_stream(spark, folder, "frases_analisadas", files_per_trigger=1), store, ck)
     accepted = store.read("frases_analisadas").count()
     rejected = store.read(streams.VALIDATED_QUARANTINE).count() if store.has_table(streams.VALIDATED_QUARANTINE) else 0
     assert accepted + rejected == fa.count()
@@ -72,7 +72,7 @@ def test_hourly_counts_include_open_windows(spark, landing, tmp_path):
     fa, folder = landing
     store = open_store(spark, str(tmp_path / "store"))
     ck = str(tmp_path / "ck")
-    streams.hourly_label_counts_stream(streams.table_stream(spark, folder, "frases_analisadas"), store, ck)
+    streams.hourly_label_counts_stream(streams.table_stream(spark, folder, "frases_analisadas", files_per_trigger=1), store, ck)
     got = streams.hourly_label_counts(store, spark, ck)
     unique = fa.dropDuplicates(["id"]).where(F.col("data_analise").isNotNull())
     expected = (unique.groupBy(F.date_trunc("hour", "data_analise").alias("janela_inicio"),
@@ -92,7 +92,7 @@ def test_answer_stream_accepts_first_copy_once(spark, sf_small, tmp_path):
     shutil.copy(glob.glob(f"{folder}/_a/part-*.parquet")[0], f"{folder}/resposta-1.parquet")  # sent twice
     store = open_store(spark, str(tmp_path / "store"))
     parents = {"avaliacao": read_table(spark, sf_small, "avaliacao"), "pergunta": read_table(spark, sf_small, "pergunta")}
-    streams.append_answers_stream(streams.table_stream(spark, folder, "resposta"), store, parents, str(tmp_path / "ck"))
+    streams.append_answers_stream(streams.table_stream(spark, folder, "resposta", files_per_trigger=1), store, parents, str(tmp_path / "ck"))
     stored = store.read("resposta")
     assert stored.count() == stored.select("id_resposta").distinct().count()
     quarantined = store.read(streams.ANSWER_QUARANTINE).count()
@@ -110,7 +110,7 @@ def test_export_stream_matches_batch_statuses(spark, sf_small, tmp_path):
     folder = str(tmp_path / "landing")
     _land(exports, folder, "arquivos_exportados", 2)
     store = open_store(spark, str(tmp_path / "store"), sf_small, STORED_TABLES)
-    streams.load_exports_stream(streams.table_stream(spark, folder, "arquivos_exportados"), store,
+    streams.load_exports_stream(streams.table_stream(spark, folder, "arquivos_exportados", files_per_trigger=1), store,
                                 str(tmp_path / "ck"), now)
     streamed = {r["caminho"]: r for r in store.read(ingest.LOG_TABLE).collect()}
     batch_store = open_store(spark, str(tmp_path / "batch"), sf_small, STORED_TABLES)
