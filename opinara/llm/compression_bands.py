@@ -20,9 +20,12 @@ from opinara.llm.words import SPACED, U64, find_words, mix, slices, window_hashe
 
 CHUNK_BYTES = 4096
 #: Text bytes from which a band holds, and the least and most compressed share of them. The most
-#: is a little above what ordinary prose reaches; under 128 bytes that is what noise takes, too.
+#: is a little above what ordinary prose reaches; under 128 bytes that is what noise takes, too. The
+#: least is below prose in scripts of three bytes a letter, and falls with length, as long texts
+#: have more to refer back to.
 BANDS = ((0, 0.0, 1.25), (128, 0.0, 0.95), (192, 0.0, 0.86), (256, 0.35, 0.84), (384, 0.35, 0.78), (512, 0.35, 0.73),
-         (768, 0.35, 0.68), (1024, 0.30, 0.65), (1536, 0.30, 0.61), (2048, 0.30, 0.58), (4096, 0.25, 0.56))
+         (768, 0.35, 0.68), (1024, 0.30, 0.65), (1536, 0.30, 0.61), (2048, 0.22, 0.58), (4096, 0.18, 0.56),
+         (16_384, 0.15, 0.56), (65_536, 0.13, 0.56))
 #: Random text of 16 letters or more takes half its size or more, as short prose does. From there
 #: on, by text bytes: the most that may stay open about a character when the one before is known.
 RANDOM_SHARE = 0.5

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import importlib
 import inspect
 import os
 import random
@@ -16,7 +17,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from opinara.llm.automaton import suffix_automaton
-from opinara.llm.compression_bands import compression_rules
+from opinara.llm.compression_bands import compression_rules, measure_texts, within_bands
 from opinara.llm.contamination import benchmark_overlap
 from opinara.llm.jobs import repeated_passages_job
 from opinara.llm.licences import PHRASES, TEMPLATES, scan_licences, whole_texts
@@ -115,6 +116,23 @@ def test_compression_keeps_prose(spark):
     assert all(r["kept"] for r in compression_rules(table(spark, texts)).collect())
 
 
+def test_compression_keeps_long_prose(spark):
+    """English documentation, and Hindi-like text that is made up for the test."""
+    modules = [importlib.import_module(m) for m in ("argparse", "asyncio", "collections", "decimal", "logging", "pathlib", "random", "statistics",
+                                                    "subprocess", "tarfile", "threading", "unittest", "numpy", "pandas", "pyarrow")]
+    found = (inspect.getdoc(x) or "" for m in modules for _, x in [("", m), *inspect.getmembers(m, callable)])
+    english = "\n\n".join(dict.fromkeys(d for d in found if len(d) > 300))[:400_000]
+    rng = random.Random(14)
+    syllables = [a + b for a in "कखगचजटडतदनपबमयरलवसह" for b in ["", "ा", "ि", "ी", "े", "ो", "ं"]]
+    vocabulary = ["".join(rng.choices(syllables, k=rng.randrange(1, 4))) for _ in range(3000)]
+    hindi = " ".join(rng.choices(vocabulary, [1 / k for k in range(1, 3001)], k=5000))
+    assert len(english) > 300_000 and len(hindi.encode()) > 50_000
+    again = english[5000:9000] * 20
+    assert [r["kept"] for r in compression_rules(table(spark, [english, hindi, again])).orderBy("doc_id").collect()] == [True, True, False]
+    row = measure_texts(table(spark, [again]).select("doc_id", "text")).select("*", within_bands().alias("ordinary")).first()
+    assert not row["ordinary"]
+
+
 def test_licences(spark):
     rng = random.Random(8)
     phrases = list(PHRASES)
