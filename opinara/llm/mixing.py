@@ -217,11 +217,13 @@ def repeat_to_mix(documents: DataFrame, domain: str, power: float = 0.7) -> Data
     if not model.domains:
         return documents
     columns = documents.columns
-    packed = documents.select(F.struct(*columns).alias("document"), "doc_id", "text", F.col(domain).cast("string").alias("domain"))
+    others = F.struct(*(c for c in columns if c != "text")).alias("document")  # each text is sent to Python once
+    packed = documents.select(others, "doc_id", "text", F.col(domain).cast("string").alias("domain"))
     members = stored(with_memberships(packed.drop("document"), model, "domain").drop("text"), "memberships")
     present = dict(zip(model.domains, domain_words(members, len(model.domains)), strict=True))
     targets = flattened_targets(present, power)
     room = max((present[name] / n for name, n in targets.items()), default=1.0)
     plan = fit_rates(members, model.domains, {name: n * room for name, n in targets.items()}, least=1.0)
     return (with_memberships(packed, model, "domain", plan)
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest(_copies(), F.lit(1))))).select("document.*"))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest(_copies(), F.lit(1)))))
+            .select("document.*", "text").select(columns))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from opinara.llm.stages import small_batches
 from opinara.llm.words import slices
 
 #: Ids after which a block is closed; a longer document has a block of its own.
@@ -206,7 +207,8 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
             yield close()
         encoder.forget()  # Python workers outlive their tasks and go on to other work
 
-    ordered.mapInArrow(encode, _BLOCK).write.parquet(path)
+    with small_batches(documents.sparkSession):
+        ordered.mapInArrow(encode, _BLOCK).write.parquet(path)
 
 
 _ARROW = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("ids", pa.binary()),
