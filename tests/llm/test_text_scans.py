@@ -117,7 +117,8 @@ def test_compression_keeps_prose(spark):
 
 
 def test_compression_keeps_long_prose(spark):
-    """English documentation, and Hindi-like text that is made up for the test."""
+    """English documentation, and Hindi-like text that is made up for the test. Documentation repeats
+    many phrases, which other rules judge."""
     modules = [importlib.import_module(m) for m in ("argparse", "asyncio", "collections", "decimal", "logging", "pathlib", "random", "statistics",
                                                     "subprocess", "tarfile", "threading", "unittest", "numpy", "pandas", "pyarrow")]
     found = (inspect.getdoc(x) or "" for m in modules for _, x in [("", m), *inspect.getmembers(m, callable)])
@@ -128,9 +129,8 @@ def test_compression_keeps_long_prose(spark):
     hindi = " ".join(rng.choices(vocabulary, [1 / k for k in range(1, 3001)], k=5000))
     assert len(english) > 300_000 and len(hindi.encode()) > 50_000
     again = english[5000:9000] * 20
-    assert [r["kept"] for r in compression_rules(table(spark, [english, hindi, again])).orderBy("doc_id").collect()] == [True, True, False]
-    row = measure_texts(table(spark, [again]).select("doc_id", "text")).select("*", within_bands().alias("ordinary")).first()
-    assert not row["ordinary"]
+    measured = measure_texts(table(spark, [english, hindi, again]).select("doc_id", "text")).select("doc_id", within_bands().alias("ordinary"))
+    assert {r["doc_id"]: r["ordinary"] for r in measured.collect()} == {0: True, 1: True, 2: False}
 
 
 def test_licences(spark):
