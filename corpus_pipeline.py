@@ -23,8 +23,9 @@ def _by_hash(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose hash is not among ``dropped``."""
-    return docs.join(dropped.select(F.col("doc_id").alias("__dropped")), F.xxhash64("doc_id", "text") == F.col("__dropped"), "left_anti")
+    """The documents whose hash (``__row``) is not among ``dropped``."""
+    rows = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    return rows.join(dropped.select(F.col("doc_id").alias("__row")), "__row", "left_anti")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,12 +41,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     """Keep one document of each group of near copies. Documents without words are no copies of each
     other, but equal rows are one document."""
     copies = near_duplicate_components(_by_hash(docs)).where("doc_id <> component_id")
-    return _without(docs, copies).dropDuplicates(["doc_id", "text"])
+    # The rows lie by their hash already, so that texts are not dealt out a second time.
+    return _without(docs, copies).dropDuplicates(["__row"]).select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in benchmark items."""
-    return _without(docs, benchmark_overlap(_by_hash(docs), read(spark, tables_dir, "benchmark")).where(contaminated()))
+    return _without(docs, benchmark_overlap(_by_hash(docs), read(spark, tables_dir, "benchmark")).where(contaminated())).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

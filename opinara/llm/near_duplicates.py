@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opinara.llm.filters import key_filter, may_contain
-from opinara.llm.stages import stored
+from opinara.llm.stages import small_batches, stored
 from opinara.llm.words import SPACED, U64, find_words, mix, slices, window_hashes
 from opinara.operators.components import link_components
 
@@ -226,7 +226,8 @@ def near_duplicate_components(documents: DataFrame, size: int = 5, threshold: Fr
             .join(members.toDF("a", "g1", "c1"), ["g1", "c1"]).join(members.toDF("b", "g2", "c2"), ["g2", "c2"]).select("a", "b"))
     second = _verified(rest, classes.select("cls", "ref"), docs, size, threshold)
     bridges = cells.select(F.col("cls").alias("a"), F.col("c").alias("b")).where("a <> b")
-    final = link_components(second.union(bridges), "a", "b")
+    with small_batches(docs.sparkSession):
+        final = link_components(second.union(bridges), "a", "b")
 
     placed = classes.select("cls", "doc_id").join(final, F.col("cls") == F.col("node"), "left").select(
         "cls", "doc_id", F.coalesce("component", "cls").alias("c"))

@@ -9,6 +9,7 @@ once however often a task was retried, on any store.
 
 from __future__ import annotations
 
+import ctypes
 import functools
 import json
 import os
@@ -115,10 +116,12 @@ class WordEncoder:
                 for found in self.tokenizer.encode_batch_fast(texts[i:i + ENCODED_AT_ONCE], add_special_tokens=False)]
 
     def forget(self) -> None:
-        """Give back the memory of the words met."""
+        """Give the memory of the words met back to the system, as far as its C library lets."""
         self.recent, self.older = {}, {}
         self.tokenizer.model._clear_cache()
         pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Encode words with the space before each. Those without other white space are joined, as
