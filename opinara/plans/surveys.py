@@ -49,7 +49,9 @@ VIEWS = {
     "vw_modelos_mais_usados": reports.model_usage,
     "vw_resumo_analise_sentimento": reports.sentiment_summary,
     "vw_perguntas_sem_analise_ml": reports.unanalyzed_questions,
-    "vw_perguntas_e_respostas_por_avaliacao": reports.questions_and_answers,
+    # Sorted as a whole, so that a filter on the survey reaches the tables.
+    "vw_perguntas_e_respostas_por_avaliacao":
+        lambda t: reports.questions_and_answers(t, ordered=False).orderBy(*reports.by_survey_and_texts()),
 }
 
 # SQL functions over helper views holding the analyses once per id and every survey's

@@ -178,3 +178,20 @@ def test_response_rate_counts_people_once(spark):
                   convite=spark.createDataFrame([(1, 7), (1, 7), (1, 9), (2, 7), (3, 7), (3, None), (None, 7)], "id_avaliacao long, id_respondente long"))
     got = sorted(map(tuple, analytics.survey_response_rate(t).collect()))
     assert got == [(1, 2, 2, 1, 1, 0.5), (2, 0, 1, 0, 1, None), (3, 0, 1, 0, 0, 0.0), (4, 0, 0, 0, 0, None)]
+
+
+def test_shared_questions_list_every_answer_in_order(spark, monkeypatch):
+    """Texts are repeated per survey and answer only after the last exchange."""
+    monkeypatch.setattr(reports, "COPIES_AT_ONCE", 2)
+    texts = {1: ["b", "a", "a", "a", "a", "a", None], 2: ["c", "a"], 3: ["z"]}
+    answers = [(q, text) for q, given in texts.items() for text in given]
+    t = tables(spark, avaliacao=[{"id_avaliacao": s} for s in range(1, 30)],
+               contem=[{"id_avaliacao": s, "id_pergunta": q} for s in range(1, 30) for q in (1, 2, 2)],
+               pergunta=[{"id_pergunta": q, "texto_pergunta": "same"} for q in texts],
+               resposta=[answer(i, survey=99, question=q, text=text) for i, (q, text) in enumerate(answers)])
+    t = t.replace(resposta=t.resposta.unionByName(t.resposta))
+    got = reports.questions_and_answers(t)
+    assert [tuple(r) for r in got.collect()] == [
+        (s, "same", text) for s in range(1, 30) for text in ["a"] * 6 + ["b", "c", None]]
+    assert "conteudo_resposta" not in "".join(
+        line for line in got._jdf.queryExecution().executedPlan().toString().splitlines() if "rangepartitioning" in line)
