@@ -2,30 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from opinara.session import scratch_path
-
-
-#: Most bytes of rows that reach Python at once. Executors keep several such batches per task,
-#: and hold on to the memory when a task has ended.
-BATCH_BYTES = 8 << 20
-
-
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Within this block, queries are planned with batches of at most ``BATCH_BYTES`` for Python."""
-    name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, BATCH_BYTES)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+from opinara.session import scratch_path, small_batches
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

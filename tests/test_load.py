@@ -248,3 +248,14 @@ def test_renumbered_ids_have_no_gaps(spark, sf_small, exports, tmp_path):
     assert ids and "contem" not in ids
     for table, numbers in ids.items():
         assert sorted(numbers) == list(range(greatest[table] + 1, greatest[table] + 1 + len(numbers)))
+
+
+def test_loads_send_files_to_python_in_small_batches(spark, exports, tmp_path, monkeypatch):
+    from opinara.session import BATCH_BYTES
+
+    name, parse, used = "spark.sql.execution.arrow.maxBytesPerBatch", ingest.ex.parse_exports, []
+    before = spark.conf.get(name)
+    monkeypatch.setattr(ingest.ex, "parse_exports", lambda *a: used.append(spark.conf.get(name)) or parse(*a))
+    parsed = ingest.parsed_once(exports, str(tmp_path / "parsed"))
+    assert parsed.where("linha = 0").count() > 0
+    assert used == [str(BATCH_BYTES)] and spark.conf.get(name) == before
