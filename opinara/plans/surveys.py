@@ -165,6 +165,17 @@ def _others(store: Store, table: str, batch_key: str) -> DataFrame | None:
     return store.read(table, exclude=batch_key)
 
 
+#: Most rows of a batch whose ids every executor gets, to look them up in larger tables.
+SENT_ROWS = 2_000_000
+
+
+def _named_by(batch: DataFrame, n: int, rows: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose key occurs among the ``n`` rows of the batch. Unless the batch is
+    large, its keys go to the rows, so that a small batch does not move a large table."""
+    keys = batch.select(key)
+    return rows.join(F.broadcast(keys) if n <= SENT_ROWS else keys, key, "left_semi")
+
+
 def merge_summary_batch(store: Store, t: Tables, batch: DataFrame, batch_key: str) -> None:
     """Merge one batch of analyses into the stored summary state and publish the new
     summary.
@@ -174,16 +185,18 @@ def merge_summary_batch(store: Store, t: Tables, batch: DataFrame, batch_key: st
     first, and its analysis ids, written last. What the batch contributes is computed
     against the other batches' segments only, so a replay, even of a batch that
     stopped half way, writes exactly what a single run would; ids merged by another
-    batch are ignored. Each batch writes rows in proportion to the batch; the
-    published summary is summed from the small per-batch cells.
+    batch are ignored. Each batch writes and moves rows in proportion to the batch, and
+    only reads the ids of answers and history; the published summary is summed from the
+    small per-batch cells.
     """
     seen = _others(store, SEEN, batch_key)
-    new = once_per_key(batch.select("id", "id_avaliacao", "id_pergunta", "id_resposta", "score",
-                                    "sentimento_classificado", "modelo_utilizado"), ["id"])
+    new = materialize(once_per_key(batch.select("id", "id_avaliacao", "id_pergunta", "id_resposta", "score",
+                                                "sentimento_classificado", "modelo_utilizado"), ["id"]))
+    n = new.count()
     if seen is not None:
-        new = new.join(seen, "id", "left_anti")
-    new = materialize(new)
-    base = reports.survey_summary_base(t.replace(frases_analisadas=new))
+        new = new.join(_named_by(new, n, seen, "id"), "id", "left_anti")
+    answers = _named_by(new, n, t.resposta.select("id_resposta", "id_avaliacao", "id_pergunta"), "id_resposta")
+    base = reports.survey_summary_base(t.replace(frases_analisadas=new, resposta=answers))
     per_answer = (base.groupBy("id_avaliacao", "id_resposta", "sentimento_classificado", "modelo_utilizado")
                   .agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("s"), F.count("score").alias("c")))
     per_answer = materialize(per_answer)
@@ -192,7 +205,7 @@ def merge_summary_batch(store: Store, t: Tables, batch: DataFrame, batch_key: st
     pairs = per_answer.select("id_avaliacao", "id_resposta").distinct()
     old_pairs = _others(store, PAIRS, batch_key)
     if old_pairs is not None:
-        pairs = pairs.join(old_pairs, ["id_avaliacao", "id_resposta"], "left_anti")
+        pairs = pairs.join(_named_by(pairs, n, old_pairs, "id_resposta"), ["id_avaliacao", "id_resposta"], "left_anti")
     store.append(CELLS, cells, segment=batch_key)
     store.append(PAIRS, pairs, segment=batch_key)
     store.append(SEEN, new.select("id"), segment=batch_key)
@@ -202,15 +215,24 @@ def merge_summary_batch(store: Store, t: Tables, batch: DataFrame, batch_key: st
     store.replace(SUMMARY, reports.summarize_cells(all_cells, counts))
 
 
+def _by_month(analyses: DataFrame) -> DataFrame:
+    """The analyses with their month as ``_mes``, stored by it: reading one month leaves the others alone."""
+    month = (F.year("data_analise") * 100 + F.month("data_analise")).alias("_mes")
+    dated = analyses.select("id", "id_avaliacao", "id_pergunta", "id_resposta", "score", "sentimento_classificado",
+                            "modelo_utilizado", month)
+    path = scratch_path(analyses.sparkSession, "months")
+    dated.write.partitionBy("_mes").parquet(path)
+    return analyses.sparkSession.read.schema(dated.schema).parquet(path)
+
+
 def survey_summary_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the analyses month by month of analysis time (NULL times last) and return
     the published summary after the last batch."""
     t = load_tables(spark, tables_dir)
     store = open_store(spark, scratch_path(spark, "summary"))
-    fa = t.frases_analisadas
-    month = F.year("data_analise") * 100 + F.month("data_analise")
-    months = sorted(r[0] for r in fa.where(F.col("data_analise").isNotNull()).select(month).distinct().collect())
+    batches = _by_month(t.frases_analisadas)
+    months = sorted(r[0] for r in batches.where("_mes IS NOT NULL").select("_mes").distinct().collect())
     for m in months:
-        merge_summary_batch(store, t, fa.where(month == F.lit(m)), f"m{m}")
-    merge_summary_batch(store, t, fa.where(F.col("data_analise").isNull()), "sem-data")
+        merge_summary_batch(store, t, batches.where(F.col("_mes") == m), f"m{m}")
+    merge_summary_batch(store, t, batches.where("_mes IS NULL"), "sem-data")
     return store.read(SUMMARY).orderBy("id_avaliacao")

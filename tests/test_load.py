@@ -259,3 +259,18 @@ def test_loads_send_files_to_python_in_small_batches(spark, exports, tmp_path, m
     parsed = ingest.parsed_once(exports, str(tmp_path / "parsed"))
     assert parsed.where("linha = 0").count() > 0
     assert used == [str(BATCH_BYTES)] and spark.conf.get(name) == before
+
+
+def test_small_batch_does_not_move_the_rows_it_names(spark):
+    from opinara.plans import surveys
+
+    rows, batch = spark.range(1000).withColumnRenamed("id", "k"), spark.createDataFrame([(3,), (3,), (7,), (5000,), (None,)], "k long")
+    few, many = surveys._named_by(batch, 5, rows, "k"), surveys._named_by(batch, surveys.SENT_ROWS + 1, rows, "k")
+    assert sorted(r[0] for r in few.collect()) == sorted(r[0] for r in many.collect()) == [3, 7]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = surveys._named_by(batch, 5, rows, "k")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
