@@ -13,6 +13,7 @@ import textwrap
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -22,7 +23,7 @@ from opinara.llm.contamination import benchmark_overlap
 from opinara.llm.jobs import repeated_passages_job
 from opinara.llm.licences import PHRASES, TEMPLATES, scan_licences, whole_texts
 from opinara.llm.repeated_passages import remove_passages, repeated_passages
-from opinara.llm.token_files import Boundaries, token_documents, write_tokens
+from opinara.llm.token_files import Boundaries, WordEncoder, token_documents, write_tokens
 from opinara.session import scratch_path
 
 ODD = [None, "", " \n\t", "One", "é É ñ", "a b c d e f g h i", "x " * 30000, "　wide  spaces \x1c here ", "<|endoftext|> it's 12,3", "tail "]
@@ -253,3 +254,30 @@ def test_token_files(spark, name):
         expected.append((i, at, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
         at += len(ids)
     assert rows == expected
+
+
+def test_pieces_of_texts_have_the_ids_of_whole_texts():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), room=500)
+    assert encoder.by_word
+    parts = [" ", "  ", "\n", "\n\n", "\t", "\r\n", "\u00a0", "\u0085", "\u2003", "\u3000", "\x1c", "\x00", ".", ",", "'", "'s", "!", "\u2014", "\u201d",
+             "a", "The", "word", "7", "42", "\u00b2", "\u00e9", "\u00e0", "\u00df", "\u0436", "\u03c9", "\u4e2d", "\u0301", "\U0001f600", "<|endoftext|>", "</s>"]
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(6000)]  # made up for the test
+    for i in range(0, len(texts), 1000):
+        some = texts[i:i + 1000]
+        whole = [np.array(found.ids, "<u4").tobytes() for found in encoder.tokenizer.encode_batch(some, add_special_tokens=False)]
+        assert encoder.encode(pa.array(some)) == whole
+
+
+def test_words_are_encoded_once_and_few_are_kept(monkeypatch):
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), room=100)
+    learned, encode = [], encoder._encode_pieces
+    monkeypatch.setattr(encoder, "_encode_pieces", lambda pieces: learned.extend(pieces.to_pylist()) or encode(pieces))
+    first = encoder.encode(pa.array(["one two, two", "one two", None]))
+    assert sorted(learned) == [" two", ",", "one"]
+    assert encoder.encode(pa.array(["one two, two", "one two", None])) == first and len(learned) == 3
+    for i in range(50):
+        encoder.encode(pa.array([f"w{i}x{j}" for j in range(20)]))
+    assert len(encoder.known) <= 120
+    encoder.encode(pa.array(["x" * 100_000]))
+    assert encoder.known.nbytes < 10_000
