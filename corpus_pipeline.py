@@ -3,6 +3,7 @@
 Each stage takes ``(spark, docs, tables_dir)`` and works on everything that the stage before it
 kept. All but the last return documents with the columns they came with. Stages that compare
 documents identify a row by a hash of its id and text, so null and repeated ids do no harm.
+Stages that send texts through Python write their result themselves, in batches of limited size.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     others = [c for c in docs.columns if c != "text"]
     packed = docs.select(F.struct(*others).alias("document"), "text")
     good = score_quality(packed, fit_quality(docs, labels), keep_text=True).where(F.col("score") >= LEAST_SCORE)
-    return good.select("document.*", "text").select(docs.columns)
+    return stored(good.select("document.*", "text").select(docs.columns), "good-documents")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat documents of small sources for a flatter mix; every document stays."""
-    return repeat_to_mix(docs, "source")
+    return stored(repeat_to_mix(docs, "source"), "mixed-documents")
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -79,7 +79,9 @@ def frequent_shingles(docs: DataFrame, size: int, least: int = 32) -> np.ndarray
     counted = (docs.select("text").coalesce(cores).mapInArrow(repeated, "t long, n long")
                .groupBy("t").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
                .orderBy(F.desc("n"), "t").limit(MAX_FREQUENT))
-    return np.sort(counted.select("t").toArrow().column("t").to_numpy().view(U64))
+    with small_batches(docs.sparkSession):
+        found = counted.select("t").toArrow()
+    return np.sort(found.column("t").to_numpy().view(U64))
 
 
 def _least_overlap(threshold: Fraction):

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from opinara.llm.stages import small_batches
+from opinara.llm.stages import small_batches, stored
 from opinara.llm.words import slices, text_bytes
 
 #: Ids after which a block is closed; a longer document has a block of its own.
@@ -313,5 +313,6 @@ def token_documents(spark: SparkSession, path: str) -> DataFrame:
                      docs, pa.array(first), pa.array(ends - first), pa.array(sums, pa.int64())],
                     ["shard", "block", "doc_id", "at", "n_tokens", "ids_crc32"])
 
-    return (blocks.mapInArrow(read, "shard int, block int, doc_id long, at long, n_tokens long, ids_crc32 long")
+    places = blocks.mapInArrow(read, "shard int, block int, doc_id long, at long, n_tokens long, ids_crc32 long")
+    return (stored(places, "token-places")
             .join(starts, ["shard", "block"]).select("doc_id", (F.col("block_start") + F.col("at")).alias("start"), "n_tokens", "ids_crc32"))

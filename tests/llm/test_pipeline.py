@@ -56,3 +56,19 @@ def test_all_stages_in_a_row(spark, folder):
     kept = set(ids(out))
     assert {i for i in kept if i < 200} | {1} == {i for i in range(200) if i % 4}
     assert 400 not in kept and len({1, *range(300, 305)} & kept) == 1
+
+
+def test_texts_go_through_python_in_small_batches_only(spark, folder, monkeypatch):
+    from opinara.llm.near_duplicates import frequent_shingles
+    from opinara.session import BATCH_BYTES
+
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    name, used = "spark.sql.execution.arrow.maxBytesPerBatch", []
+    before, collect = spark.conf.get(name), type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda df: used.append(spark.conf.get(name)) or collect(df))
+    frequent_shingles(docs, 5)
+    assert used == [str(BATCH_BYTES)] and spark.conf.get(name) == before
+    # What a stage returns is planned again by its caller, who may use batches of any size.
+    for stage in (pipeline.keep_good_quality, pipeline.mix_sources, pipeline.write_token_files):
+        plan = stage(spark, docs, folder)._jdf.queryExecution().executedPlan().toString()
+        assert "MapInArrow" not in plan
