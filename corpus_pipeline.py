@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, tables_dir)`` and works on everything that the stage before it
 kept. All but the last return documents with the columns they came with. Stages that compare
 documents identify a row by a hash of its id and text, so null and repeated ids do no harm.
-Stages that send texts through Python write their result themselves, in batches of limited size.
+Stages that send texts through Python store only what they find out about each row, and take the
+texts from where they lie: a second copy of them would fill the disk for as long as the session runs.
 """
 
 from __future__ import annotations
@@ -32,10 +33,8 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that resemble text labelled bad. Texts that are null or empty resemble neither."""
     labels = read(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    others = [c for c in docs.columns if c != "text"]
-    packed = docs.select(F.struct(*others).alias("document"), "text")
-    good = score_quality(packed, fit_quality(docs, labels), keep_text=True).where(F.col("score") >= LEAST_SCORE)
-    return stored(good.select("document.*", "text").select(docs.columns), "good-documents")
+    bad = score_quality(_by_hash(docs), fit_quality(docs, labels)).where(F.col("score") < LEAST_SCORE)
+    return _without(docs, stored(bad.select("doc_id"), "bad-documents")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat documents of small sources for a flatter mix; every document stays."""
-    return stored(repeat_to_mix(docs, "source"), "mixed-documents")
+    return repeat_to_mix(docs, "source")
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

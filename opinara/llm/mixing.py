@@ -81,13 +81,12 @@ def fit_domains(documents: DataFrame, labels: DataFrame, per_domain: int = 200)
     return DomainModel(domains, np.log(table / table.sum(axis=0)))
 
 
-def with_memberships(documents: DataFrame, model: DomainModel, domain: str, plan: RatePlan | None = None) -> DataFrame:
-    """Add ``n_words`` and ``shares``, the document's share in each of the model's domains, or with
-    a plan ``rate`` in place of the shares.
+def with_memberships(documents: DataFrame, model: DomainModel, domain: str) -> DataFrame:
+    """Add ``n_words`` and ``shares``, the document's share in each of the model's domains.
 
     ``domain`` names the column with a document's own domain, which may be null.
     """
-    kept = [f for f in documents.schema.fields if f.name not in ("n_words", "shares" if plan is None else "rate")]
+    kept = [f for f in documents.schema.fields if f.name not in ("n_words", "shares")]
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,15 +94,11 @@ def with_memberships(documents: DataFrame, model: DomainModel, domain: str, plan
         for batch in batches:
             for part in slices(batch):
                 counts, shares = shared.value.memberships(part.column("text"), part.column(domain))
-                if plan is None:
-                    added = pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1) * width, pa.int32()), pa.array(shares.ravel()))
-                else:
-                    added = pa.array(plan.rates(shares)[0])
-                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), pa.array(counts, pa.int64()), added],
-                                                 [*(f.name for f in kept), "n_words", name])
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1) * width, pa.int32()), pa.array(shares.ravel()))
+                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), pa.array(counts, pa.int64()), lists],
+                                                 [*(f.name for f in kept), "n_words", "shares"])
 
-    name, kind = ("shares", "array<double>") if plan is None else ("rate", "double")
-    return documents.mapInArrow(measure, row_type(kept, f"n_words long, {name} {kind}"))
+    return documents.mapInArrow(measure, row_type(kept, "n_words long, shares array<double>"))
 
 
 @dataclass(frozen=True)
@@ -212,18 +207,20 @@ def repeat_to_mix(documents: DataFrame, domain: str, power: float = 0.7) -> Data
 
     Every document stays at least once. Targets are as large as the largest domain needs to
     keep its words. Columns and their order stay; copies of a document are equal rows.
+
+    Only the numbers of copies are stored, by a hash of each row's id, text and domain.
     """
     model = fit_domains(documents, documents.select("doc_id", F.col(domain).alias("label")))
     if not model.domains:
         return documents
-    columns = documents.columns
-    others = F.struct(*(c for c in columns if c != "text")).alias("document")  # each text is sent to Python once
-    packed = documents.select(others, "doc_id", "text", F.col(domain).cast("string").alias("domain"))
-    members = stored(with_memberships(packed.drop("document"), model, "domain").drop("text"), "memberships")
+    own = F.col(domain).cast("string")
+    row = F.xxhash64("doc_id", "text", own).alias("row")
+    members = stored(with_memberships(documents.select(row, "doc_id", "text", own.alias("domain")), model, "domain").drop("text"), "memberships")
     present = dict(zip(model.domains, domain_words(members, len(model.domains)), strict=True))
     targets = flattened_targets(present, power)
     room = max((present[name] / n for name, n in targets.items()), default=1.0)
     plan = fit_rates(members, model.domains, {name: n * room for name, n in targets.items()}, least=1.0)
-    return (with_memberships(packed, model, "domain", plan)
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest(_copies(), F.lit(1)))))
-            .select("document.*", "text").select(columns))
+    repeated = stored(with_rates(members, plan).where("copies > 1").groupBy("row").agg(F.max("copies").alias("copies")), "copies")
+    return (documents.select(row, F.struct(*documents.columns).alias("document")).join(repeated, "row", "left")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1)))))
+            .select("document.*"))

@@ -59,9 +59,9 @@ def size_difference(model: CompressionModel) -> Callable[[str | None], float]:
     return difference
 
 
-def _differences(docs: DataFrame, model: CompressionModel, keep_text: bool = False) -> DataFrame:
-    """Add ``difference`` and drop ``text``, unless it is to be kept."""
-    kept = [f for f in docs.schema.fields if keep_text or f.name != "text"]
+def _differences(docs: DataFrame, model: CompressionModel) -> DataFrame:
+    """Add ``difference`` and drop ``text``."""
+    kept = [f for f in docs.schema.fields if f.name != "text"]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,12 +132,12 @@ def fit_quality(documents: DataFrame, labels: DataFrame, per_label: int = 4000,
     return CompressionModel(bad, good, *fit_curve(measured["difference"].to_numpy(float), y, counts))
 
 
-def score_quality(documents: DataFrame, model: CompressionModel, keep_text: bool = False) -> DataFrame:
-    """Add ``score``, from 0 to 1, higher for better text, and drop ``text`` unless it is to be kept.
+def score_quality(documents: DataFrame, model: CompressionModel) -> DataFrame:
+    """Add ``score``, from 0 to 1, higher for better text, and drop ``text``.
 
     Whole texts are scored. Null and empty texts have no size difference and get the score
     at 0 of the curve.
     """
     x = F.col("difference")
     z = F.greatest(F.least(x * model.slope + model.intercept, F.lit(50.0)), F.lit(-50.0))
-    return _differences(documents, model, keep_text).withColumn("score", 1 / (1 + F.exp(-z))).drop("difference")
+    return _differences(documents, model).withColumn("score", 1 / (1 + F.exp(-z))).drop("difference")

@@ -72,3 +72,11 @@ def test_texts_go_through_python_in_small_batches_only(spark, folder, monkeypatc
     for stage in (pipeline.keep_good_quality, pipeline.mix_sources, pipeline.write_token_files):
         plan = stage(spark, docs, folder)._jdf.queryExecution().executedPlan().toString()
         assert "MapInArrow" not in plan
+
+
+def test_stages_store_no_second_copy_of_the_texts(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for stage in (pipeline.keep_good_quality, pipeline.keep_one_of_each_group, pipeline.drop_benchmark_text, pipeline.mix_sources):
+        found = stage(spark, docs, folder).inputFiles()
+        assert set(docs.inputFiles()) <= set(found)
+        assert all("text" not in spark.read.parquet(file).columns for file in set(found) - set(docs.inputFiles()))
