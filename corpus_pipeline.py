@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinara.llm.contamination import benchmark_overlap, contaminated
+from opinara.llm.filters import without_keys
 from opinara.llm.jobs import LEAST_SCORE, read, tokenize
 from opinara.llm.mixing import repeat_to_mix
 from opinara.llm.near_duplicates import near_duplicate_components
@@ -34,7 +35,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Drop documents that resemble text labelled bad. Texts that are null or empty resemble neither."""
     labels = read(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     bad = score_quality(_by_hash(docs), fit_quality(docs, labels)).where(F.col("score") < LEAST_SCORE)
-    return _without(docs, stored(bad.select("doc_id"), "bad-documents")).select(docs.columns)
+    dropped = stored(bad.select(F.col("doc_id").alias("__row")), "bad-documents")
+    return without_keys(docs.withColumn("__row", F.xxhash64("doc_id", "text")), dropped, "__row").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -80,3 +80,14 @@ def test_stages_store_no_second_copy_of_the_texts(spark, folder):
         found = stage(spark, docs, folder).inputFiles()
         assert set(docs.inputFiles()) <= set(found)
         assert all("text" not in spark.read.parquet(file).columns for file in set(found) - set(docs.inputFiles()))
+
+
+def test_rows_are_dropped_by_their_exact_key(spark):
+    from opinara.llm.filters import FILTER_BITS, without_keys
+
+    keys = [k * 7919 - 40_000 for k in range(50)] + [None, 5, 5]
+    near = [k + FILTER_BITS for k in keys[:20]]  # these look the same to the filter
+    rows = spark.createDataFrame([(k, str(k)) for k in keys + near], "key long, text string")
+    dropped = spark.createDataFrame([(k,) for k in [*keys[:30], keys[0]]], "key long")
+    found = sorted(r["text"] for r in without_keys(rows, dropped, "key").collect())
+    assert found == sorted(map(str, keys[30:] + near))
